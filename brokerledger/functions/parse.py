@@ -31,7 +31,7 @@ def is_blank(c: str | Column) -> Column:
 def ymd_date(c: str | Column) -> Column:
     """A ``yyyyMMdd`` string that is a real calendar date, else NULL."""
     c = col(c)
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def is_ymd_date(c: str | Column) -> Column:
@@ -59,19 +59,19 @@ def comma_decimal(c: str | Column, precision: int = 18, scale: int = 3) -> Colum
     run = F.regexp_extract(c, "-?[0-9,]+", 0)
     text = F.regexp_replace(run, ",", ".")
     return F.when(F.regexp_count(c, F.lit("[0-9,]+")) == 1,
-                  F.try_cast(text, f"decimal({precision},{scale})"))
+                  text.try_cast(f"decimal({precision},{scale})"))
 
 
 def digits_int(c: str | Column, type_name: str = "int") -> Column:
     """Integer when the field is only digits, else NULL."""
     c = col(c)
-    return F.when(c.rlike("^[0-9]+$"), F.try_cast(c, type_name))
+    return F.when(c.rlike("^[0-9]+$"), c.try_cast(type_name))
 
 
 def digits_decimal(c: str | Column, precision: int = 30) -> Column:
     """Whole number of up to ``precision`` digits when the field is only digits."""
     c = col(c)
-    return F.when(c.rlike("^[0-9]+$"), F.try_cast(c, f"decimal({precision},0)"))
+    return F.when(c.rlike("^[0-9]+$"), c.try_cast(f"decimal({precision},0)"))
 
 
 def number_or_zero(c: str | Column) -> Column:
@@ -97,4 +97,4 @@ def month_start(yyyymm_text: str | Column) -> Column:
     """First day of a ``yyyyMM`` month, NULL when the text is not a month."""
     c = col(yyyymm_text)
     return F.when(c.rlike("^[0-9]{6}$"),
-                  F.try_to_date(F.concat(c, F.lit("01")), F.lit("yyyyMMdd")))
+                  F.try_to_date(F.concat(c, F.lit("01")), "yyyyMMdd"))
