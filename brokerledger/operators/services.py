@@ -14,7 +14,8 @@ from brokerledger.functions.parse import month_start, pad, yyyymm
 from brokerledger.operators import dimensions as dims
 from brokerledger.operators.ingest import PORTUGAL, SPAIN, commission_eligible
 
-FULL_SHARE = F.lit(1).cast("decimal(7,6)")
+def full_share():
+    return F.lit(1).cast("decimal(7,6)")
 
 
 def positions_by_name(brokers: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def service_transactions(records: DataFrame, brokers: DataFrame) -> DataFrame:
             .withColumn("state", F.when(F.col("tipo_mvto") == 3, F.lit("AC")).otherwise(F.lit("C")))
             .withColumn("value", F.col("importe_cobrada").cast("decimal(18,3)"))
             .withColumn("unit", F.lit("EUR"))
-            .withColumn("share", FULL_SHARE)
+            .withColumn("share", full_share())
             .drop("_pos", "_broker_country"))
 
 
