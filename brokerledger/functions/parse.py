@@ -57,7 +57,7 @@ def comma_decimal(c: str | Column, precision: int = 18, scale: int = 3) -> Colum
     """
     c = col(c)
     run = F.regexp_extract(c, "-?[0-9,]+", 0)
-    text = F.regexp_replace(run, ",", ".")
+    text = F.translate(run, ",", ".")
     return F.when(F.regexp_count(c, F.lit("[0-9,]+")) == 1,
                   text.try_cast(f"decimal({precision},{scale})"))
 

@@ -78,14 +78,21 @@ RECEIPT_MOVEMENT_KEY = ("cod_operacion", "cod_aval", "num_recibo", "num_mvto", "
 def _cleaned(name: str) -> Column:
     c = F.col(name)
     if name in RECEIPT_COMMA_FIELDS:
-        return F.regexp_replace(F.ltrim(c), ",", ".")
+        return F.translate(F.ltrim(c), ",", ".")
     return c
 
 
+# A number written with digits and an optional decimal point; signed fields
+# may start with a minus.  One regular expression checks both the allowed
+# characters and that the text parses.
+UNSIGNED_NUMBER = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+SIGNED_NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
 def _bad_number(name: str) -> Column:
     v = _cleaned(name)
-    allowed = "^[0-9.-]*$" if name in RECEIPT_SIGNED else "^[0-9.]*$"
-    return v.isNotNull() & (~v.rlike(allowed) | v.try_cast("double").isNull())
+    pattern = SIGNED_NUMBER if name in RECEIPT_SIGNED else UNSIGNED_NUMBER
+    return v.isNotNull() & ~v.rlike(pattern)
 
 
 def receipt_rejection(columns=None) -> Column:
@@ -113,25 +120,38 @@ def type_receipts(accepted: DataFrame) -> DataFrame:
     return accepted.select(*[typed.get(c, F.col(c)).alias(c) for c in RECEIPT_HISTORY_COLUMNS])
 
 
+# Every field the rules read or the history keeps.
+RECEIPT_CONTENT = RECEIPT_HISTORY_COLUMNS + ("num_periodo", "id_formapago")
+
+
 def new_receipt_movements(typed: DataFrame) -> DataFrame:
     """Keep, per file, the distinct lines no earlier file already delivered.
 
     A movement (operation, bond, receipt, movement no., levy, risk, movement
     type) belongs to the first file that holds it; later files drop it.  A
-    key with a NULL part never matches, so such lines always stay.
+    key with a NULL part never matches, so such lines always stay.  The
+    window shuffles on the movement key; the final distinct reuses that
+    partitioning, since equal rows share their key.
     """
-    distinct = typed.distinct()
     key_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in RECEIPT_MOVEMENT_KEY])
     first_file = F.min("batchname").over(Window.partitionBy(*RECEIPT_MOVEMENT_KEY))
-    return (distinct.withColumn("_first", first_file)
+    return (typed.withColumn("_first", first_file)
             .where(key_null | (F.col("batchname") == F.col("_first")))
-            .drop("_first"))
+            .drop("_first")
+            .distinct())
 
 
 def receipt_history(raw: DataFrame) -> DataFrame:
-    """Accepted, typed, de-duplicated receipt history of every landed file."""
-    judged = judge_receipts(raw)
-    return new_receipt_movements(type_receipts(judged.where(F.col("reason").isNull())))
+    """Accepted, typed, de-duplicated receipt history of every landed file.
+
+    Repeated lines are collapsed first (a map-side combined aggregate), so
+    the rules run once per distinct line and after the shuffle, spread over
+    all tasks.  Judging and typing depend on a line's content only, which
+    makes the order exact.
+    """
+    lines = raw.select(*RECEIPT_CONTENT).distinct()
+    accepted = lines.where(receipt_rejection().isNull())
+    return new_receipt_movements(type_receipts(accepted))
 
 
 def rejected_receipts(raw: DataFrame) -> DataFrame:

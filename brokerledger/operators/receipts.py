@@ -164,9 +164,24 @@ def dedupe_transactions(txns: DataFrame) -> DataFrame:
             .select(*[F.col(f"_t.{c}") if c in others else F.col(c) for c in txns.columns]))
 
 
+def requested_orders(corrections: DataFrame) -> DataFrame:
+    """Order ids named by pending ``-NOCAR`` requests."""
+    return (corrections.where((F.col("kind") == "-NOCAR") & (F.col("status") == "PENDIENTE"))
+            .select(F.col("order_id").alias("_order")).distinct())
+
+
 def select_replay_movements(history: DataFrame, corrections: DataFrame) -> DataFrame:
     """History movements of receipts a pending ``-NOCAR`` request names."""
-    requested = (corrections.where((F.col("kind") == "-NOCAR") & (F.col("status") == "PENDIENTE"))
-                 .select(F.col("order_id").alias("_order")).distinct())
     keyed = history.withColumn("_order", order_id(F.col("cod_operacion"), F.col("num_recibo")))
-    return keyed.join(requested, "_order", "left_semi").drop("_order")
+    return keyed.join(requested_orders(corrections), "_order", "left_semi").drop("_order")
+
+
+def landing_of_requested(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Landing lines of the receipts pending requests name.
+
+    A receipt's history depends only on lines of the same operation and
+    receipt, so narrowing the landing table first gives the same history
+    rows for those receipts at a fraction of the work.
+    """
+    keyed = raw.withColumn("_order", order_id(F.col("cod_operacion"), F.col("num_recibo")))
+    return keyed.join(requested_orders(corrections), "_order", "left_semi").drop("_order")

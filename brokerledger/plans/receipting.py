@@ -49,6 +49,7 @@ def dedupe_transactions(spark: SparkSession, base: str) -> DataFrame:
 def select_replay_movements(spark: SparkSession, base: str) -> DataFrame:
     """History movements to run through the load again."""
     t = Tables(spark, base)
-    return (receipts.select_replay_movements(_history(t), t.corrections)
+    narrowed = ingest.receipt_history(receipts.landing_of_requested(t.receipt_moves, t.corrections))
+    return (receipts.select_replay_movements(narrowed, t.corrections)
             .select("batchname", "cod_operacion", "num_recibo", "num_mvto", "tipo_mvto",
                     "situacion_recibo"))
