@@ -78,9 +78,18 @@ def _statement_rows(txns: DataFrame, classifiers: DataFrame) -> DataFrame:
             .drop("_company", "_country", "_cur_id"))
 
 
+# Marker of a NULL key part in the text a statement id is derived from.
+NULL_KEY_PART = "\\N"
+
+
 def statement_id(*cols: str) -> Column:
-    """Stable id of a statement: a 64-bit hash of its full group key."""
-    return F.xxhash64(*[F.col(c) for c in cols])
+    """Stable id of a statement: 60 bits of the MD5 of its full group key.
+
+    The key parts are joined as text (NULL as ``\\N``), so the id is the
+    same wherever and whenever the statement is rebuilt.
+    """
+    text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_KEY_PART)) for c in cols])
+    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
 
 
 def settlement_statement(txns: DataFrame, brokers: DataFrame, classifiers: DataFrame) -> DataFrame:
