@@ -171,8 +171,11 @@ def upsert_credit_policies(moves: DataFrame, book: DataFrame) -> DataFrame:
 def inherit_special_rates(inserts: DataFrame, book: DataFrame) -> DataFrame:
     """Special rates of the latest-expiring book row of the same policy, product and broker."""
     keys = ["policy_no", "product_id", "broker_code", "sub_code"]
+    # Ties beyond expiry, start and year prefer the row that carries rates.
     latest = (book.groupBy(*keys)
               .agg(F.max(F.struct("expiry_date", "start_date", "policy_year",
+                                  F.coalesce("special_issue_rate", F.lit(-1)).alias("_i"),
+                                  F.coalesce("special_renewal_rate", F.lit(-1)).alias("_r"),
                                   "special_issue_rate", "special_renewal_rate")).alias("_r")))
     return (inserts.join(latest, keys, "left")
             .select("modality", "policy_no", "product_id", "broker_code", "sub_code",
@@ -263,8 +266,11 @@ def upsert_surety_bonds(moves: DataFrame, book: DataFrame) -> DataFrame:
             (F.col("position_name") == F.col("_pos")) & (F.col("effective_date") == F.col("_eff")) &
             (F.col("effective_date") == F.col("_start")))
     matched = (m.join(b, cond, "left").groupBy(*keys)
-               .agg(F.max(F.col("_p").isNotNull()).alias("_hit")))
-    return (m.join(matched, keys, "inner")
+               .agg(F.max(F.col("_p").isNotNull()).alias("_hit"))
+               .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_hit"))
+    # Movement keys may hold NULLs (dirty lines); they still identify one movement.
+    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    return (m.join(matched, same[0] & same[1] & same[2], "inner")
             .select("modality", "policy_no", "bond_no", "host_bond_no", "product_id",
                     "position_name", F.col("effective_date").alias("issue_date"), "effective_date",
                     bond_end(F.col("expiry_date")).alias("end_date"),

@@ -65,8 +65,10 @@ LEFT JOIN periods p ON p.m = h.month AND regexp_full_match(h.month, '[0-9]{{6}}'
 
 SETTLEMENT_DETAIL_SQL = f"""
 WITH {STATEMENT_ROWS_CTE},
-holders AS (SELECT modality, policy_no, max_by(holder_name, (modified_at, holder_name)) AS holder
-            FROM portfolio GROUP BY ALL)
+holders AS (SELECT modality, policy_no, holder_name AS holder FROM (
+              SELECT *, row_number() OVER (PARTITION BY modality, policy_no
+                                           ORDER BY modified_at DESC NULLS LAST, holder_name DESC NULLS LAST) AS rn
+              FROM portfolio) WHERE rn = 1)
 SELECT s.batchname, s.line_no, {STATEMENT_ID.replace('position_name', 's.position_name').replace('batchname', 's.batchname')} AS statement_id,
        s.position_name, substr(s.num_poliza, 1, 3) AS modality, substr(s.num_poliza, 4, 8) AS policy,
        h.holder,
