@@ -374,3 +374,45 @@ def flag_unknown_country(lines: DataFrame, classifiers: DataFrame) -> DataFrame:
     ok = F.col("country_id").between(PROVINCE_MIN, PROVINCE_MAX) | F.col("_known").isNotNull()
     return (joined.withColumn("status", F.when(ok, F.lit("PENDIENTE")).otherwise(F.lit("ERROR_PAIS")))
             .drop("_known"))
+
+
+# ---------------------------------------------------------- bulk policies
+
+# Fields every bulk policy line must carry, in file order.
+BULK_REQUIRED = ("num_poliza", "client", "estado", "companyia", "efecto", "fecha_vencimiento",
+                 "fecha_creacion", "tipologia", "fecha_contratacion", "prima_neta",
+                 "riesgo_poliza", "colaborador", "cliente_colaborador")
+# Date fields whose characters are checked (the effective date is not).
+BULK_DATES = ("fecha_vencimiento", "fecha_creacion", "fecha_contratacion")
+BULK_REASON_NULL = "null key field"
+BULK_REASON_DATE = "bad date format"
+PENDING = "PENDIENTE"
+
+
+def bulk_rejection() -> Column:
+    """First rule a bulk policy line breaks: a required field missing, then a bad date."""
+    missing = reduce(lambda a, b: a | b, [is_blank(c) for c in BULK_REQUIRED])
+    bad_date = reduce(lambda a, b: a | b, [~F.col(c).rlike("^[0-9/-]*$") for c in BULK_DATES])
+    return F.when(missing, F.lit(BULK_REASON_NULL)).when(bad_date, F.lit(BULK_REASON_DATE))
+
+
+def validate_bulk_policies(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a bulk policy load into (accepted, rejected with reason) in one pass."""
+    judged = raw.withColumn("reason", bulk_rejection())
+    return (judged.where(F.col("reason").isNull()).drop("reason"),
+            judged.where(F.col("reason").isNotNull()))
+
+
+def append_batch_once(history: DataFrame, load: DataFrame, user: str, loaded_at) -> DataFrame:
+    """History rows to add: the load's files that history does not hold yet, as pending.
+
+    A file already present in history adds nothing, so a repeated load is
+    harmless.
+    """
+    known = history.select("batchname").distinct()
+    new = load.join(known, "batchname", "left_anti")
+    return (new.withColumn("prima_neta", comma_decimal("prima_neta", 15, 2))
+            .withColumn("num_poliza", digits_int("num_poliza", "bigint"))
+            .withColumn("modif_user", F.lit(user))
+            .withColumn("createdate", F.lit(loaded_at).cast("timestamp_ntz"))
+            .withColumn("estadoreg", F.lit(PENDING)))
