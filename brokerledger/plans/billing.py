@@ -57,3 +57,20 @@ def issue_invoices(spark: SparkSession, base: str, period_seq: int = RUN_PERIOD_
     receipts = billing.payment_receipts(_receipts(t, period_seq), t.brokers, t.classifiers)
     invoices, _ = billing.issue_invoices(receipts, t.brokers, as_of)
     return invoices
+
+
+def invoice_run(spark: SparkSession, base: str, period_seq: int = RUN_PERIOD_SEQ,
+                as_of: dt.date = AS_OF) -> DataFrame:
+    """The period's receipts with their line count, amount and issued invoice."""
+    from pyspark.sql import functions as F
+    t = Tables(spark, base)
+    receipts = billing.payment_receipts(_receipts(t, period_seq), t.brokers, t.classifiers)
+    lines = _lines(t, period_seq)
+    placeholders = billing.fallback_receipt_lines(_receipts(t, period_seq), lines)
+    per_receipt = (lines.select("payment_seq", "amount").unionByName(placeholders.select("payment_seq", "amount"))
+                   .groupBy("payment_seq").agg(F.count(F.lit(1)).alias("lines"),
+                                               F.sum("amount").alias("lines_amount")))
+    invoices, _ = billing.issue_invoices(receipts, t.brokers, as_of)
+    return (receipts.join(per_receipt, "payment_seq", "left")
+            .join(invoices.select("payment_seq", "status", "invoice_no", "doc_type", "doc_code"),
+                  "payment_seq", "left"))
