@@ -59,21 +59,22 @@ def payment_route(entity: Column, country_name: Column, eu: Column, method: Colu
     return F.coalesce(route, F.lit(""))
 
 
-def entity_codes(classifiers: DataFrame) -> DataFrame:
-    """All live entities folded into one row (bounded by the code table)."""
-    return (live(classifiers, "ENTITY")
-            .agg(F.sort_array(F.collect_set("item_id")).alias("_entities")))
+def entity_codes(classifiers: DataFrame) -> list[str]:
+    """Live entity codes: a few values of a code table, read once."""
+    rows = live(classifiers, "ENTITY").select("item_id").distinct().orderBy("item_id").collect()
+    return [r[0] for r in rows]
 
 
 def vendor_payment_terms(brokers: DataFrame, classifiers: DataFrame) -> DataFrame:
     """Account group, payment route and terms of every broker for every entity.
 
-    The entity list is a one-row frame of the live ENTITY codes, attached to
-    each broker and exploded: brokers fan out by the size of a code table.
+    Each broker row fans out over the live entity codes (a short list from a
+    code table) with an explode, so no join pairs brokers with entities.
     """
     b = broker_countries(brokers, classifiers)
-    fanned = (b.join(F.broadcast(entity_codes(classifiers)), how="inner")
-              .withColumn("entity", F.explode("_entities")).drop("_entities"))
+    codes = entity_codes(classifiers)
+    fanned = b.withColumn("entity", F.explode(F.array(*[F.lit(c) for c in codes]))) if codes \
+        else b.withColumn("entity", F.lit(None).cast("string")).where(F.lit(False))
     route = payment_route(F.col("entity"), F.col("country_name"), F.col("eu"),
                           F.col("payment_method"), F.col("own_invoicing"))
     return (fanned.withColumn("route", route)
