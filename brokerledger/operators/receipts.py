@@ -84,14 +84,18 @@ def release_early_collections(history: DataFrame) -> DataFrame:
 
     A parked collection (13/12) is released by the first issue (15/22) of the
     same operation and risk in its own or a later file: lowest file, then
-    receipt and movement number.  Issues are first reduced to the first one
-    per (operation, risk, file), so the ordered search runs over files, not
-    rows, and a hot operation cannot pile its rows into one task.
+    receipt and movement number.  One aggregate per (operation, risk, file)
+    keeps that file's first issue and whether it parks collections, so the
+    ordered search runs over files, not rows, and a hot operation cannot pile
+    its rows into one task; parked rows then pick up their release by an
+    equi-join on (operation, risk, file).
     """
     def kind(mv, sit):
         return (F.col("tipo_mvto") == mv) & (F.col("situacion_recibo") == sit)
 
-    parked = history.where(kind(*EARLY_COLLECTION))
+    is_parked = kind(*EARLY_COLLECTION)
+    is_issue = kind(*RELEASING_ISSUE)
+    relevant = history.where(is_parked | is_issue)
     issue = F.struct(as_number(F.col("num_recibo")).alias("receipt_no_n"),
                      F.col("num_recibo").alias("receipt_no"),
                      as_number(F.col("num_mvto")).alias("movement_no_n"),
@@ -99,21 +103,15 @@ def release_early_collections(history: DataFrame) -> DataFrame:
                      F.col("fecha_datos").alias("data_date"),
                      F.col("fecha_efecto_anualidad").alias("policy_year_date"),
                      F.col("batchname").alias("batch"))
-    first_issue_per_file = (history.where(kind(*RELEASING_ISSUE))
-                            .groupBy("cod_operacion", "cod_riesgo", "batchname")
-                            .agg(F.min(issue).alias("_issue"))
-                            .withColumn("_order", F.lit(1)))
-    parked_files = (parked.select("cod_operacion", "cod_riesgo", "batchname").distinct()
-                    .withColumn("_issue", F.lit(None).cast(first_issue_per_file.schema["_issue"].dataType))
-                    .withColumn("_order", F.lit(0)))
-    following = (Window.partitionBy("cod_operacion", "cod_riesgo")
-                 .orderBy("batchname", "_order")
+    per_file = (relevant.groupBy("cod_operacion", "cod_riesgo", "batchname")
+                .agg(F.min(F.when(is_issue, issue)).alias("_issue"),
+                     F.max(is_parked).alias("_parks")))
+    following = (Window.partitionBy("cod_operacion", "cod_riesgo").orderBy("batchname")
                  .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    resolved = (parked_files.unionByName(first_issue_per_file)
-                .withColumn("_release", F.first("_issue", ignorenulls=True).over(following))
-                .where(F.col("_order") == 0)
+    resolved = (per_file.withColumn("_release", F.first("_issue", ignorenulls=True).over(following))
+                .where(F.col("_parks"))
                 .select("cod_operacion", "cod_riesgo", "batchname", "_release"))
-    joined = parked.join(resolved, ["cod_operacion", "cod_riesgo", "batchname"], "left")
+    joined = relevant.where(is_parked).join(resolved, ["cod_operacion", "cod_riesgo", "batchname"], "left")
     rel = F.col("_release")
     released = rel.isNotNull()
     return joined.select(
