@@ -1,7 +1,7 @@
 """Validation, typing and loading of the landing files.
 
 Landing tables hold one row per file line with every field as text.  The
-operators here judge each line once (a single ordered rule chain instead of
+operators here check each line once (a single ordered rule chain instead of
 one pass per rule), type the accepted ones defensively and keep history
 free of lines an earlier file already delivered.
 """
@@ -106,7 +106,7 @@ def receipt_rejection(columns=None) -> Column:
             .when(bad_number, F.lit(REASON_NUMBER)))
 
 
-def judge_receipts(raw: DataFrame) -> DataFrame:
+def check_receipts(raw: DataFrame) -> DataFrame:
     """Every landing line with ``reason`` (NULL when accepted)."""
     return raw.withColumn("reason", receipt_rejection())
 
@@ -157,7 +157,7 @@ def receipt_history(raw: DataFrame) -> DataFrame:
 
 def rejected_receipts(raw: DataFrame) -> DataFrame:
     """Quarantine rows: every raw field, the load time and the first broken rule."""
-    return judge_receipts(raw).where(F.col("reason").isNotNull())
+    return check_receipts(raw).where(F.col("reason").isNotNull())
 
 
 def batch_audit(raw: DataFrame, portfolio: DataFrame, revision: int = 1) -> DataFrame:
@@ -399,9 +399,9 @@ def bulk_rejection() -> Column:
 
 def validate_bulk_policies(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a bulk policy load into (accepted, rejected with reason) in one pass."""
-    judged = raw.withColumn("reason", bulk_rejection())
-    return (judged.where(F.col("reason").isNull()).drop("reason"),
-            judged.where(F.col("reason").isNotNull()))
+    checked = raw.withColumn("reason", bulk_rejection())
+    return (checked.where(F.col("reason").isNull()).drop("reason"),
+            checked.where(F.col("reason").isNotNull()))
 
 
 def append_batch_once(history: DataFrame, load: DataFrame, user: str, loaded_at) -> DataFrame:

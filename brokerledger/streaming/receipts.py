@@ -2,7 +2,7 @@
 
 Each landed receipt file arrives as one Parquet file under the landing
 folder.  A Structured Streaming query picks new files up, and every
-micro-batch judges its lines, stores the accepted distinct lines of each file
+micro-batch checks its lines, stores the accepted distinct lines of each file
 (overwriting that file's partition, so a re-sent file replaces its rows and
 a retried micro-batch rewrites the same data), quarantines the rejects and
 registers the file.  The receipt history is the accepted lines with
