@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brokerledger import io
 from brokerledger.operators import billing, exports, ingest, portfolio as pf, receipts, services
-from brokerledger.plans.params import AS_OF, RUN_PERIOD_SEQ
+from brokerledger.plans.params import AS_OF, CORRECTIONS_AS_OF, RUN_PERIOD_SEQ
 from brokerledger.sources import Tables
 
 
@@ -145,3 +145,103 @@ def snapshot_run(spark: SparkSession, base: str, out: str, as_of: dt.date = AS_O
     io.replace_partitions(pf.portfolio_snapshot(t.portfolio, as_of), path, "snapshot_date")
     dates = spark.read.parquet(path).select("snapshot_date").distinct()
     return pf.expired_snapshots(dates, as_of, unit, keep)
+
+
+REQUEST_SCHEMA = "request string, batchname string, requested_at timestamp_ntz"
+
+
+def _request(spark: SparkSession, out: str, request: str, batches: DataFrame) -> None:
+    """Record a hand-over to another process (one row per file and request)."""
+    io.append(batches.select(F.lit(request).alias("request"), "batchname",
+                             F.current_timestamp().cast("timestamp_ntz").alias("requested_at")),
+              _path(out, "requests"))
+
+
+def service_load_run(spark: SparkSession, base: str, out: str, revision: int = 1) -> dict[str, str]:
+    """Load the service-commission files: records, staged transactions, registry, statement.
+
+    Only files named for service commissions are read.  Each output is
+    replaced file by file, so a replayed file replaces its earlier rows.
+    Staged lines advance to sent or not applicable, and a commission
+    calculation is requested for the loaded files.
+    """
+    t = Tables(spark, base)
+    records = ingest.parse_service_records(t.commission_records)
+    staged = ingest.advance_status(records)
+    registry = (records.groupBy("batchname").agg(F.count(F.lit(1)).alias("lines"))
+                .withColumn("revision", F.lit(revision)).withColumn("status", F.lit("SUCCESS")))
+    paths = {"records": _path(out, "service_records"), "staged": _path(out, "service_staged"),
+             "registry": _path(out, "service_registry")}
+    io.replace_partitions(records, paths["records"], "batchname")
+    io.replace_partitions(staged.select("batchname", "line_no", "status"), paths["staged"], "batchname")
+    io.replace_partitions(registry, paths["registry"], "batchname")
+    paths.update(settlement_run(spark, base, out))
+    _request(spark, out, "COMMISSION_CALCULATION", registry.select("batchname"))
+    return paths
+
+
+def instalment_run(spark: SparkSession, base: str, out: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Stage the transactions of due instalments and move them to ``PTE_LIQ``.
+
+    Staged rows of the same (instalment, month, sub-line 0) are replaced.
+    Returns the instalments with their new status.
+    """
+    t = Tables(spark, base)
+    due = services.due_instalments(t.instalments, as_of)
+    new = services.instalment_transactions(due, as_of)
+    stage_path = _path(out, "instalment_stage")
+    stage = io.read_or_empty(spark, stage_path, new.schema)
+    restaged = _materialise_to(spark, services.restage_instalments(stage, new), out, "_staging_instalments")
+    io.overwrite(restaged, stage_path)
+    loaded = new.select("instalment_id").distinct().withColumn("_loaded", F.lit(True))
+    return (t.instalments.join(loaded, "instalment_id", "left")
+            .withColumn("status", F.when(F.col("_loaded"), F.lit("PTE_LIQ")).otherwise(F.col("status")))
+            .drop("_loaded"))
+
+
+def _materialise_to(spark: SparkSession, df: DataFrame, out: str, name: str) -> DataFrame:
+    staging = _path(out, name)
+    io.overwrite(df, staging)
+    return spark.read.parquet(staging)
+
+
+def correction_run_requests(spark: SparkSession, base: str, out: str,
+                            as_of: dt.date = CORRECTIONS_AS_OF) -> DataFrame:
+    """Write the month's correction legs and the requests marked as sent.
+
+    Also reports the movements selected for replay: their count and ids.
+    """
+    from brokerledger.operators import corrections
+    t = Tables(spark, base)
+    legs = corrections.correction_batch(t.corrections, t.txns, t.brokers, as_of)
+    io.overwrite(legs, _path(out, "correction_legs"))
+    io.overwrite(corrections.mark_sent(t.corrections), _path(out, "corrections_after"))
+    replay = receipts.select_replay_movements(
+        ingest.receipt_history(receipts.landing_of_requested(t.receipt_moves, t.corrections)),
+        t.corrections)
+    report = replay.agg(F.count(F.lit(1)).alias("movements"),
+                        F.listagg(F.concat_ws("/", "cod_operacion", "num_recibo", "num_mvto"), ",")
+                        .alias("ids"))
+    io.overwrite(report, _path(out, "replay_report"))
+    return legs
+
+
+def policyholder_run(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the merged holder register and return the counts of inserts and updates."""
+    t = Tables(spark, base)
+    merged = pf.policyholder_merge(t.credit_moves, t.portfolio)
+    io.overwrite(merged, _path(out, "policy_holders"))
+    counts = (spark.read.parquet(_path(out, "policy_holders")).groupBy("action")
+              .agg(F.count(F.lit(1)).alias("policies")))
+    io.overwrite(counts, _path(out, "policy_holder_counts"))
+    return counts
+
+
+def transfer_stage_run(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Stage transferred policies for registration and request their import."""
+    t = Tables(spark, base)
+    staged = pf.transferred_policy_stage(t.credit_moves, t.portfolio)
+    io.overwrite(staged, _path(out, "transferred_policies"))
+    _request(spark, out, "TRANSFERRED_POLICY_IMPORT",
+             t.credit_moves.select("batchname").distinct().where(F.col("batchname").contains("MVCAR")))
+    return staged

@@ -67,3 +67,39 @@ def test_receipt_load_replay_is_idempotent(spark, sf_dir):
     registry = spark.read.parquet(paths["registry"]).agg(F.sum("lines"), F.sum("rejected")).first()
     assert registry[0] == raw
     assert registry[1] == counts["quarantine"]
+
+
+def test_service_load_replays_and_requests_calculation(spark, sf_dir):
+    out = scratch()
+    paths = runs.service_load_run(spark, sf_dir, out)
+    n = spark.read.parquet(paths["records"]).count()
+    runs.service_load_run(spark, sf_dir, out, revision=2)
+    assert spark.read.parquet(paths["records"]).count() == n
+    staged = spark.read.parquet(paths["staged"])
+    assert staged.count() == n
+    assert set(r[0] for r in staged.select("status").distinct().collect()) <= {"ENVIADA", "NO_APLICA"}
+    assert spark.read.parquet(f"{out}/requests").where(F.col("request") == "COMMISSION_CALCULATION").count() > 0
+
+
+def test_instalment_restage_replaces_rows(spark, sf_dir):
+    out = scratch()
+    first = runs.instalment_run(spark, sf_dir, out)
+    staged = spark.read.parquet(f"{out}/instalment_stage").count()
+    runs.instalment_run(spark, sf_dir, out)
+    assert spark.read.parquet(f"{out}/instalment_stage").count() == staged
+    assert first.where(F.col("status") == "PTE_LIQ").count() >= staged
+
+
+def test_correction_run_marks_requests_sent(spark, sf_dir):
+    out = scratch()
+    runs.correction_run_requests(spark, sf_dir, out)
+    after = spark.read.parquet(f"{out}/corrections_after")
+    assert after.where((F.col("status") == "PENDIENTE")).count() == 0
+    report = spark.read.parquet(f"{out}/replay_report").first()
+    assert report["movements"] >= 0
+
+
+def test_policyholder_counts(spark, sf_dir):
+    out = scratch()
+    counts = {r["action"]: r["policies"] for r in runs.policyholder_run(spark, sf_dir, out).collect()}
+    assert set(counts) <= {"insert", "update", "none"}
