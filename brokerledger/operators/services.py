@@ -171,6 +171,20 @@ DETAIL_VIEW_COLUMNS = ("statement_id", "batchname", "line_no", "position_name",
                        "position_seq")
 
 
+def settlement_detail_rows(txns: DataFrame, classifiers: DataFrame, portfolio: DataFrame,
+                           brokers: DataFrame) -> DataFrame:
+    """Statement lines with the record fields the detail view exposes."""
+    detail = settlement_detail(txns, classifiers, portfolio)
+    extra = _statement_rows(txns, classifiers).select(
+        "batchname", "line_no", "mes_cierre", "compania", "country", "num_poliza",
+        "fecha_efecto_anualidad", "fec_movimiento", "num_factura", "tipo_comision", "tipo_mvto",
+        "num_mvto", "iddivisa", "entity")
+    seqs = dimension(positions_by_name(brokers).select("position_name", "position_seq"))
+    return (detail.join(extra, ["batchname", "line_no"], "inner")
+            .join(seqs, "position_name", "left")
+            .select(*DETAIL_VIEW_COLUMNS))
+
+
 def scope(rows: DataFrame, visible: DataFrame, user_id: str) -> DataFrame:
     """Rows whose position the user may see (``visible``: user_id, position_name)."""
     allowed = visible.where(F.col("user_id") == user_id).select("position_name").distinct()

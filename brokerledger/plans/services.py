@@ -55,3 +55,10 @@ def instalment_load(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> D
     """Transactions of the other-concept instalments due by ``as_of``."""
     due = services.due_instalments(Tables(spark, base).instalments, as_of)
     return services.instalment_transactions(due, as_of)
+
+
+def settlement_detail_view(spark: SparkSession, base: str, user_id: str = "CENTRAL_ES") -> DataFrame:
+    """The statement detail as a user sees it: 25 columns, own positions only."""
+    t = Tables(spark, base)
+    rows = services.settlement_detail_rows(_service_txns(t), t.classifiers, t.portfolio, t.brokers)
+    return services.scope(rows, stand_in_visibility(t.brokers), user_id).select(*services.DETAIL_VIEW_COLUMNS)
