@@ -125,34 +125,35 @@ def type_receipts(accepted: DataFrame) -> DataFrame:
 RECEIPT_CONTENT = RECEIPT_HISTORY_COLUMNS + ("num_periodo", "id_formapago")
 
 
-def new_receipt_movements(typed: DataFrame) -> DataFrame:
-    """Keep, per file, the distinct lines no earlier file already delivered.
+def first_file_lines(lines: DataFrame) -> DataFrame:
+    """Keep the lines of each movement that its first file delivered.
 
     A movement (operation, bond, receipt, movement no., levy, risk, movement
     type) belongs to the first file that holds it; later files drop it.  A
-    key with a NULL part never matches, so such lines always stay.  The
-    window shuffles on the movement key; the final distinct reuses that
-    partitioning, since equal rows share their key.
+    key with a NULL part never matches, so such lines always stay.
     """
     key_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in RECEIPT_MOVEMENT_KEY])
     first_file = F.min("batchname").over(Window.partitionBy(*RECEIPT_MOVEMENT_KEY))
-    return (typed.withColumn("_first", first_file)
+    return (lines.withColumn("_first", first_file)
             .where(key_null | (F.col("batchname") == F.col("_first")))
-            .drop("_first")
-            .distinct())
+            .drop("_first"))
+
+
+def new_receipt_movements(typed: DataFrame) -> DataFrame:
+    """Distinct lines per file that no earlier file already delivered."""
+    return first_file_lines(typed).distinct()
 
 
 def receipt_history(raw: DataFrame) -> DataFrame:
     """Accepted, typed, de-duplicated receipt history of every landed file.
 
-    Repeated lines are collapsed first (a map-side combined aggregate), so
-    the rules run once per distinct line and after the shuffle, spread over
-    all tasks.  Judging and typing depend on a line's content only, which
-    makes the order exact.
+    One exchange does the work: accepted lines are shuffled once on the
+    movement key for the first-file window; typing runs after it, spread over
+    every task, and the distinct that collapses repeated lines reuses the same
+    partitioning (equal lines share their key, and key fields are not typed).
     """
-    lines = raw.select(*RECEIPT_CONTENT).distinct()
-    accepted = lines.where(receipt_rejection().isNull())
-    return new_receipt_movements(type_receipts(accepted))
+    accepted = raw.select(*RECEIPT_CONTENT).where(receipt_rejection().isNull())
+    return type_receipts(first_file_lines(accepted)).distinct()
 
 
 def rejected_receipts(raw: DataFrame) -> DataFrame:
