@@ -125,9 +125,11 @@ def rebook_open_period(requests: DataFrame, txns: DataFrame, as_of: dt.date) ->
 
 def assign_orphan_transactions(requests: DataFrame, txns: DataFrame, brokers: DataFrame) -> DataFrame:
     """Full-share assignments of broker-less transactions to the requested broker."""
+    # One assignment per (transaction, broker); repeated requests that differ
+    # only in their date keep the latest date.
     req = (pending_requests(requests, NO_BROKER)
-           .select("txn_seq", F.col("new_position_name").alias("position_name"),
-                   F.col("new_compensation_date").alias("compensation_date")).distinct())
+           .groupBy("txn_seq", F.col("new_position_name").alias("position_name"))
+           .agg(F.max("new_compensation_date").alias("compensation_date")))
     known = dimension(brokers.select("position_name").distinct())
     return (req.join(txns.select("txn_seq", "min_premium"), "txn_seq", "inner")
             .join(known, "position_name", "left_semi")

@@ -54,9 +54,10 @@ FROM j WHERE compensation_date >= {CUTOFF}
 """
 
 ASSIGN_ORPHAN_TRANSACTIONS_SQL = """
-SELECT DISTINCT r.txn_seq, r.new_position_name AS position_name, CAST(1 AS DECIMAL(7,6)) AS share,
-       CAST(t.min_premium AS DECIMAL(18,3)) AS min_premium, r.new_compensation_date AS compensation_date
-FROM corrections r JOIN txns t ON t.txn_seq = r.txn_seq
-WHERE r.kind = '-SINMED' AND r.status = 'PENDIENTE'
-  AND r.new_position_name IN (SELECT position_name FROM brokers)
+WITH r AS (SELECT txn_seq, new_position_name, max(new_compensation_date) AS d FROM corrections
+           WHERE kind = '-SINMED' AND status = 'PENDIENTE' GROUP BY ALL)
+SELECT r.txn_seq, r.new_position_name AS position_name, CAST(1 AS DECIMAL(7,6)) AS share,
+       CAST(t.min_premium AS DECIMAL(18,3)) AS min_premium, r.d AS compensation_date
+FROM r JOIN txns t ON t.txn_seq = r.txn_seq
+WHERE r.new_position_name IN (SELECT position_name FROM brokers)
 """
