@@ -4,6 +4,7 @@ and bookkeeping under an output folder, and can be replayed safely."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,11 +119,9 @@ def invoice_run(spark: SparkSession, base: str, out: str, period_seq: int = RUN_
 
 
 def _materialise(spark: SparkSession, df: DataFrame, out: str) -> DataFrame:
-    """Write ``df`` to a staging table and read it back, cutting its lineage
+    """Write ``df`` to a new staging table and read it back, cutting its lineage
     (the counters being replaced are among its inputs)."""
-    staging = _path(out, "_staging_counters")
-    io.overwrite(df, staging)
-    return spark.read.parquet(staging)
+    return _materialise_to(spark, df, out, "counters")
 
 
 def settlement_run(spark: SparkSession, base: str, out: str) -> dict[str, str]:
@@ -191,7 +190,7 @@ def instalment_run(spark: SparkSession, base: str, out: str, as_of: dt.date = AS
     new = services.instalment_transactions(due, as_of)
     stage_path = _path(out, "instalment_stage")
     stage = io.read_or_empty(spark, stage_path, new.schema)
-    restaged = _materialise_to(spark, services.restage_instalments(stage, new), out, "_staging_instalments")
+    restaged = _materialise_to(spark, services.restage_instalments(stage, new), out, "instalments")
     io.overwrite(restaged, stage_path)
     loaded = new.select("instalment_id").distinct().withColumn("_loaded", F.lit(True))
     return (t.instalments.join(loaded, "instalment_id", "left")
@@ -200,8 +199,9 @@ def instalment_run(spark: SparkSession, base: str, out: str, as_of: dt.date = AS
 
 
 def _materialise_to(spark: SparkSession, df: DataFrame, out: str, name: str) -> DataFrame:
-    staging = _path(out, name)
-    io.overwrite(df, staging)
+    """Write ``df`` once to a fresh staging folder of this run and read it back."""
+    staging = _path(out, f"_staging/{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(staging)
     return spark.read.parquet(staging)
 
 
