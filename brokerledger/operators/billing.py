@@ -120,6 +120,46 @@ def invoice_status(receipts: DataFrame, brokers: DataFrame) -> DataFrame:
     return receipts.join(own, "position_name", "left").withColumn("status", status).drop("_own")
 
 
+# Slices each counter's receipts are cut into before numbering, so one
+# position with a large share of receipts is numbered by many tasks.
+NUMBERING_SLICES = 64
+
+
+def sequence_numbers(rows: DataFrame, keys: list[str], order: str, name: str,
+                     slices: int = NUMBERING_SLICES) -> DataFrame:
+    """Gapless 1, 2, 3... per ``keys`` in ``order`` (unique), as (order, name).
+
+    Approximate quantiles of ``order`` cut each key's rows into slices; the
+    rows before each slice are counted on a per-(key, slice) aggregate, and
+    rows are numbered within their slice.  The numbers are exact whatever
+    the cut points: only the work is spread, a hot key over many tasks.
+    """
+    probs = [i / slices for i in range(1, slices)]
+
+    def same_key(right: DataFrame, extra=()) -> tuple[DataFrame, Column]:
+        # Keys may be NULL (an unknown entity); NULL keys still form one counter.
+        cols = [*keys, *extra]
+        renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
+                               *[c for c in right.columns if c not in cols])
+        cond = None
+        for c in cols:
+            eq = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+            cond = eq if cond is None else cond & eq
+        return renamed, cond
+
+    bounds, on = same_key(rows.groupBy(*keys).agg(F.percentile_approx(order, probs).alias("_bounds")))
+    sliced = (rows.select(*keys, order).join(bounds, on, "left")
+              .withColumn("_slice", F.size(F.filter("_bounds", lambda b: b < F.col(order))))
+              .select(*keys, order, "_slice"))
+    sizes = sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets, on = same_key(sizes.withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+                           .drop("_size"), ("_slice",))
+    within = Window.partitionBy(*keys, "_slice").orderBy(order)
+    return (sliced.join(offsets, on, "inner")
+            .select(order, (F.row_number().over(within) + F.col("_before")).cast("int").alias(name)))
+
+
 def entity_digit(entity: Column) -> Column:
     expr = F.lit(DEFAULT_ENTITY_DIGIT)
     for ent, digit in ENTITY_DIGITS.items():
@@ -144,9 +184,10 @@ def issue_invoices(receipts: DataFrame, brokers: DataFrame, as_of: dt.date,
     stored = counters.select(*COUNTER_KEY, F.col("last_number").alias("_last"),
                              F.col("digit").alias("_digit"))
     sent = F.col("status") == SENT
-    order = Window.partitionBy(*COUNTER_KEY, "status").orderBy("payment_seq")
-    numbered = (staged.join(stored, list(COUNTER_KEY), "left")
-                .withColumn("_n", F.when(sent, F.row_number().over(order) + F.coalesce(F.col("_last"), F.lit(0)))))
+    ranks = sequence_numbers(staged.where(sent), list(COUNTER_KEY), "payment_seq", "_rank")
+    numbered = (staged.join(ranks, "payment_seq", "left")
+                .join(stored, list(COUNTER_KEY), "left")
+                .withColumn("_n", F.when(sent, F.col("_rank") + F.coalesce(F.col("_last"), F.lit(0)))))
     checked = numbered.withColumn("_n", F.when(
         F.col("_n") > MAX_INVOICE_SEQUENCE,
         F.raise_error(F.lit("invoice sequence exhausted")).cast("int")).otherwise(F.col("_n")))
