@@ -1,4 +1,4 @@
-"""Readers for the system tables and landing files."""
+"""Readers for the system tables and the landed files."""
 
 from brokerledger.sources.tables import read_table, Tables
 
