@@ -24,6 +24,7 @@ BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
 SIMILARITY = 0.8
 TILE = 512  # texts compared with one another at a time
+BROADCAST_IDS = 2_000_000
 _COLUMNS = 4096
 _POINTS = 200_000
 
@@ -158,8 +159,8 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     texts = stored(worded.select("doc_id", "key_a", "key_b").join(first, ["key_a", "key_b"]).select("doc_id", "first"), "texts")
     ones = texts.filter("doc_id = first").select("doc_id").distinct()
 
-    entries = (worded.select("doc_id", "bands").join(ones, "doc_id", "left_semi")
-               .select("doc_id", F.explode("bands").alias("band")).distinct())
+    entries = (worded.select("doc_id", "bands").join(ones, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+               .select("doc_id", F.explode("bands").alias("band")))
     # Bands that hold the same texts need one comparison.
     bands = (entries.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"), F.min("doc_id").alias("least"))
              .filter("n > 1").groupBy("n", "members", "least").agg(F.min("band").alias("band")))
@@ -174,7 +175,10 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
 
 
 def _grouped(sketch: DataFrame, texts: DataFrame, placed: DataFrame) -> DataFrame:
-    runs = sketch.filter("bands IS NOT NULL").select("doc_id", "runs")
+    compared = placed.select("doc_id").distinct()
+    if compared.count() <= BROADCAST_IDS:  # more ids meet the runs in a shuffle
+        compared = F.broadcast(compared)
+    runs = sketch.filter("bands IS NOT NULL").select("doc_id", "runs").join(compared, "doc_id", "left_semi")
     links = (placed.join(runs, "doc_id").select(F.xxhash64("of.band", "of.low", "of.high").alias("tile"), "doc_id", "side", "runs")
              .repartition("tile").sortWithinPartitions("tile").mapInArrow(_compare, "a long, b long"))
     group = connected_components(links)
