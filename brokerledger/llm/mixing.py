@@ -16,6 +16,7 @@ from brokerledger.llm.storage import stored
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
 KEY_RANGES_BITS = 12
+BROADCAST_SOURCES = 100_000
 SPACES = " \t\n\x0b\f\r"
 
 
@@ -85,6 +86,13 @@ def mix_cuts(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs:
             .select("b.source", "source_size", "target", "epochs", "cut"))
 
 
+def _cuts_of(documents: DataFrame, weights: tuple[int, ...], seed: int) -> tuple[DataFrame, DataFrame]:
+    """Sized documents and the cuts of their sources, which go to every task if they are few."""
+    sized = stored(_sized(documents, seed), "mix-sizes")
+    cuts = stored(mix_cuts(sized, weights), "mix-cuts")
+    return sized, F.broadcast(cuts) if cuts.count() <= BROADCAST_SOURCES else cuts
+
+
 def _sized(documents: DataFrame, seed: int) -> DataFrame:
     return documents.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                             F.xxhash64("doc_id", F.lit(seed)).alias("key"))
@@ -98,8 +106,7 @@ def mix_listing(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed:
     have size 0 and give none.  Repeated rows with one doc_id share a key: at
     the cut each gives the same words.  An empty table gives no rows.
     """
-    sized = stored(_sized(documents, seed), "mix-sizes")
-    cuts = mix_cuts(sized, weights)
+    sized, cuts = _cuts_of(documents, weights, seed)
     mine = F.struct(F.shiftrightunsigned("key", 1).alias("key"), "doc_id")
     last = F.struct(F.col("cut.key"), F.col("cut.doc_id"))
     more = F.when(F.col("cut").isNull(), 0).when(mine < last, F.col("size")).when(mine == last, F.col("cut.words")).otherwise(0)
@@ -116,7 +123,7 @@ def mix_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed
     nothing, are taken once.
     """
     columns = documents.columns
-    cuts = mix_cuts(stored(_sized(documents, seed), "mix-sizes"), weights)
+    _, cuts = _cuts_of(documents, weights, seed)
     mine = F.struct(F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1).alias("key"), "doc_id")
     last = F.struct(F.col("cut.key"), F.col("cut.doc_id"))
     more = F.when(F.col("cut").isNull(), False).when(mine < last, True).otherwise(

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE = {1: 3_000, 0: 6_000}  # labelled texts that the model is fitted on, by label, about
+SAMPLE = {1: 2_000, 0: 4_000}  # labelled texts that the model is fitted on, by label, about
 TERMS = 150
 LEAST_TEXTS = 3
 LEAST_RATIO = 5.0
