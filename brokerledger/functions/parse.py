@@ -81,8 +81,8 @@ def number_or_zero(c: str | Column) -> Column:
 
 
 def pad(c: str | Column, width: int, fill: str = "0") -> Column:
-    """Left-pad to ``width``; a longer value keeps its first ``width`` characters."""
-    return F.lpad(col(c), width, fill)
+    """Left-pad to ``width``; a longer value stays whole, so different values stay different."""
+    return F.when(F.length(col(c)) >= width, col(c)).otherwise(F.lpad(col(c), width, fill))
 
 
 def yyyymm(c: str | Column) -> Column:

@@ -141,7 +141,8 @@ def with_product(rows: DataFrame, classifiers: DataFrame, modality: str = "modal
         "_r_modality": F.col(modality),
         "_r_unit": unit.cast("string"),
         "_r_sub": _none_submodality(sub),
-        "_r_policy8": F.format_string("%08d", F.col(policy).cast("bigint")),
+        "_r_policy8": F.when(F.col(policy).try_cast("bigint").isNotNull(),
+                               F.format_string("%08d", F.col(policy).try_cast("bigint"))),
     })
     joined = keyed.join(cat, (F.col("_r_modality") == F.col("_p_modality")) &
                         (F.col("_r_unit") == F.col("_p_unit")) &

@@ -325,9 +325,9 @@ def position_from_code(code: Column) -> Column:
     """
     head = F.regexp_extract(code, "^([^_-]*)[_-](.*)$", 1)
     tail = F.regexp_extract(code, "^([^_-]*)[_-](.*)$", 2)
-    with_sep = F.concat(pad(head, 4), F.lit("-"), pad(tail, 4))
+    with_sep = F.concat(F.lpad(head, 4, "0"), F.lit("-"), F.lpad(tail, 4, "0"))
     no_sep = F.when(F.length(code) > 4, F.lit("0000-0000")).otherwise(
-        F.concat(pad(code, 4), F.lit("-0000")))
+        F.concat(F.lpad(code, 4, "0"), F.lit("-0000")))
     return F.when(code.isNull(), F.lit(None).cast("string")).when(
         code.rlike("[_-]"), with_sep).otherwise(no_sep)
 

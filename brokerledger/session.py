@@ -42,12 +42,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
     The folder comes from ``spark.checkpoint.dir``.  Only when the session has
-    none (a local test run) is a fresh scratch folder created and set.
+    none and runs on one machine is a fresh scratch folder created and set; on
+    a cluster each machine would see a folder of its own, so that is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     scratch = tempfile.mkdtemp(prefix="brokerledger-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     spark.conf.set("spark.checkpoint.dir", scratch)
     spark.sparkContext.setCheckpointDir(scratch)
