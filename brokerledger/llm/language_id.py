@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 1024
 UNDETERMINED = "und"
+TRIPLES = 4096  # bound at a time, which limits memory whatever the texts hold
 _LETTERS = 0x110000
 
 
@@ -50,15 +51,22 @@ def text_vectors(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         triples = (low[:-2] << np.uint64(42)) | (low[1:-1] << np.uint64(21)) | low[2:]
         counts.append(np.unique(triples, return_counts=True))
     known, where = np.unique(np.concatenate([c[0] for c in counts]), return_inverse=True)
+    text = np.repeat(np.arange(len(texts)), [len(c[0]) for c in counts])
+    times = np.concatenate([c[1] for c in counts])
+    order = np.argsort(where, kind="stable")
+    where, text, times = where[order], text[order], times[order]
     parts = [(known >> np.uint64(s)) & np.uint64(0x1FFFFF) for s in (42, 21, 0)]
-    letters = np.unique(np.concatenate([*parts, np.zeros(1, np.uint64)]))
-    basis = _vectors(letters)
-    a, b, c = (np.searchsorted(letters, p) for p in parts)
-    bound = (np.roll(basis, 2, axis=1)[a] * np.roll(basis, 1, axis=1)[b] * basis[c]).astype(np.float32)
-    out, at = np.zeros((len(texts), DIMENSIONS), np.float32), 0
-    for i, (triples, n) in enumerate(counts):
-        out[i] = n.astype(np.float32) @ bound[where[at:at + len(triples)]]
-        at += len(triples)
+    out = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for at in range(0, len(known), TRIPLES):
+        a, b, c = (p[at:at + TRIPLES] for p in parts)
+        letters = np.unique(np.concatenate([a, b, c]))
+        basis = _vectors(letters)
+        bound = (np.roll(basis, 2, axis=1)[np.searchsorted(letters, a)] * np.roll(basis, 1, axis=1)[np.searchsorted(letters, b)]
+                 * basis[np.searchsorted(letters, c)]).astype(np.float32)
+        lo, hi = np.searchsorted(where, [at, at + TRIPLES])
+        block = np.zeros((len(texts), len(a)), np.float32)
+        block[text[lo:hi], where[lo:hi] - at] = times[lo:hi]
+        out += block @ bound
     norms = np.linalg.norm(out, axis=1, keepdims=True)
     has_letter = np.array([bool(len(t)) and bool(t.any()) for t, _ in counts], bool)
     return np.divide(out, norms, out=np.zeros_like(out), where=norms > 0), has_letter
