@@ -167,6 +167,15 @@ def entity_digit(entity: Column) -> Column:
     return expr
 
 
+def counters_of(invoices: DataFrame) -> DataFrame:
+    """The last number of every counter, read from the numbers already issued."""
+    number = F.col("invoice_no")
+    return (invoices.where(number.isNotNull())
+            .groupBy("position_name", "entity", F.substring(number, 1, 2).cast("int").alias("year"))
+            .agg(F.max(F.substring(number, 4, 5).cast("int")).alias("last_number"),
+                 F.max(F.substring(number, 3, 1)).alias("digit")))
+
+
 def issue_invoices(receipts: DataFrame, brokers: DataFrame, as_of: dt.date,
                    counters: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Issue gapless invoice numbers; return (invoices, new counters).
@@ -181,12 +190,14 @@ def issue_invoices(receipts: DataFrame, brokers: DataFrame, as_of: dt.date,
     if counters is None:
         counters = staged.sparkSession.createDataFrame(
             [], "position_name string, entity string, year int, last_number int, digit string")
-    stored = counters.select(*COUNTER_KEY, F.col("last_number").alias("_last"),
+    # A receipt without an entity has a counter too, so keys are compared with NULL equal to NULL.
+    stored = counters.select(*(F.col(c).alias(f"_c_{c}") for c in COUNTER_KEY), F.col("last_number").alias("_last"),
                              F.col("digit").alias("_digit"))
+    same_counter = [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in COUNTER_KEY]
     sent = F.col("status") == SENT
     ranks = sequence_numbers(staged.where(sent), list(COUNTER_KEY), "payment_seq", "_rank")
     numbered = (staged.join(ranks, "payment_seq", "left")
-                .join(stored, list(COUNTER_KEY), "left")
+                .join(stored, same_counter, "left")
                 .withColumn("_n", F.when(sent, F.col("_rank") + F.coalesce(F.col("_last"), F.lit(0)))))
     checked = numbered.withColumn("_n", F.when(
         F.col("_n") > MAX_INVOICE_SEQUENCE,
@@ -204,6 +215,7 @@ def issue_invoices(receipts: DataFrame, brokers: DataFrame, as_of: dt.date,
                     .groupBy(*COUNTER_KEY)
                     .agg(F.max("_n").cast("int").alias("last_number"),
                          F.first(F.coalesce(F.col("_digit"), entity_digit(F.col("entity")))).alias("digit")))
-    merged = (counters.join(new_counters.select(*COUNTER_KEY), list(COUNTER_KEY), "left_anti")
+    renewed = new_counters.select(*(F.col(c).alias(f"_c_{c}") for c in COUNTER_KEY))
+    merged = (counters.join(renewed, same_counter, "left_anti")
               .unionByName(new_counters))
     return invoices.drop("_n", "year", "_digit"), merged

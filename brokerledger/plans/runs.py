@@ -82,46 +82,40 @@ def commission_feed_run(spark: SparkSession, base: str, out: str,
     return io.write_lines(lines, _path(out, "feeds"), name)
 
 
-COUNTER_SCHEMA = "position_name string, entity string, year int, last_number int, digit string"
-RECEIPTED_SCHEMA = "payment_seq bigint"
+INVOICE_SCHEMA = ("payment_seq bigint, position_name string, entity string, status string, invoice_no string, "
+                  "doc_type string, doc_code string")
 
 
 def invoice_run(spark: SparkSession, base: str, out: str, period_seq: int = RUN_PERIOD_SEQ,
                 as_of: dt.date = AS_OF, settle_orders: bool = False) -> DataFrame:
     """Receipt the period's unreceipted payments, build their lines and issue invoices.
 
-    Numbering continues from the stored counters; the new counters are
-    written beside the invoices of the same run.
+    The stored invoices are the only record of what is done: numbering goes on
+    from them, and payments that have one are left out.  They are written last,
+    so a run that stops halfway repeats no number and can be started again.
     """
     t = Tables(spark, base)
-    done = io.read_or_empty(spark, _path(out, "receipted"), RECEIPTED_SCHEMA)
-    new = billing.receipts_of_period(t.payments, period_seq).join(done, "payment_seq", "left_anti")
-    receipts_ = billing.payment_receipts(new, t.brokers, t.classifiers).cache()
-    traces = billing.trace_payment_credits(t.payments, t.credits)
-    lines = billing.receipt_lines(new, traces)
-    placeholders = billing.fallback_receipt_lines(new, lines)
-    counters = io.read_or_empty(spark, _path(out, "counters"), COUNTER_SCHEMA).cache()
-    counters.count()
-    invoices, new_counters = billing.issue_invoices(receipts_, t.brokers, as_of, counters)
-    invoices = invoices.cache()
-    invoices.count()
-    io.append(receipts_, _path(out, "receipts"))
-    io.append(lines.unionByName(placeholders.select(
+    issued = io.read_or_empty(spark, _path(out, "invoices"), INVOICE_SCHEMA)
+    new = billing.receipts_of_period(t.payments, period_seq).join(issued, "payment_seq", "left_anti")
+    receipts_ = _materialise_to(spark, billing.payment_receipts(new, t.brokers, t.classifiers), out, "receipts")
+    lines = _materialise_to(spark, billing.receipt_lines(new, billing.trace_payment_credits(t.payments, t.credits)), out, "lines")
+    placeholders = _materialise_to(spark, billing.fallback_receipt_lines(new, lines), out, "placeholders")
+    invoices = _materialise_to(spark, billing.issue_invoices(receipts_, t.brokers, as_of, billing.counters_of(issued))[0], out, "invoices")
+    _append_unstored(spark, receipts_, _path(out, "receipts"))
+    _append_unstored(spark, lines.unionByName(placeholders.select(
         "payment_seq", "credit_seq", F.lit(None).cast("bigint").alias("txn_seq"),
         F.lit(None).cast("string").alias("order_id"), F.lit(0).cast("bigint").alias("policy"),
         F.lit(0).cast("bigint").alias("receipt"), "amount")), _path(out, "receipt_lines"))
-    io.append(invoices, _path(out, "invoices"))
-    io.overwrite(_materialise(spark, new_counters, out), _path(out, "counters"))
-    io.append(receipts_.select("payment_seq"), _path(out, "receipted"))
     if settle_orders:
         io.append(billing.mark_orders_settled(lines, as_of), _path(out, "settled_orders"))
+    io.append(invoices, _path(out, "invoices"))
     return invoices
 
 
-def _materialise(spark: SparkSession, df: DataFrame, out: str) -> DataFrame:
-    """Write ``df`` to a new staging table and read it back, cutting its lineage
-    (the counters being replaced are among its inputs)."""
-    return _materialise_to(spark, df, out, "counters")
+def _append_unstored(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Append the rows of payments that an earlier, stopped run hasn't stored yet."""
+    stored = io.read_or_empty(spark, path, rows.schema).select("payment_seq").distinct()
+    io.append(rows.join(stored, "payment_seq", "left_anti").select(*rows.columns), path)
 
 
 def settlement_run(spark: SparkSession, base: str, out: str) -> dict[str, str]:

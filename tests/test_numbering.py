@@ -1,6 +1,11 @@
 """Gapless numbering against a brute-force ranking, with a hot counter."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from brokerledger.operators import billing
+from brokerledger.sources import Tables
 
 
 def test_sequence_numbers_match_brute_force(spark):
@@ -18,3 +23,15 @@ def test_sequence_numbers_match_brute_force(spark):
         for i, seq in enumerate(sorted(seqs), start=1):
             want[seq] = i
     assert got == want
+
+
+def test_counter_without_an_entity_goes_on(spark, sf_dir):
+    """A receipt of no entity takes the number after the stored one, and its counter stays one row."""
+    t = Tables(spark, sf_dir)
+    receipts = billing.payment_receipts(billing.receipts_of_period(t.payments, 2533274790395924), t.brokers, t.classifiers)
+    receipts = receipts.withColumn("entity", F.lit(None).cast("string"))
+    invoices, counters = billing.issue_invoices(receipts, t.brokers, dt.date(2025, 1, 15))
+    again, after = billing.issue_invoices(receipts, t.brokers, dt.date(2025, 1, 15), counters)
+    issued = [r[0] for r in invoices.union(again).where("invoice_no IS NOT NULL").select(F.concat("position_name", "invoice_no")).collect()]
+    assert issued and len(issued) == len(set(issued))
+    assert after.count() == counters.count()

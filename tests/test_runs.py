@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from brokerledger.operators import billing
 from brokerledger.plans import runs
 
 NOVEMBER_2024 = 2533274790395923
@@ -34,7 +35,7 @@ def test_invoice_numbers_continue_without_gaps(spark, sf_dir):
     stats = seq.groupBy("position_name", "entity").agg(F.min("n").alias("lo"), F.max("n").alias("hi"),
                                                        F.count("*").alias("c"), F.countDistinct("n").alias("d"))
     assert stats.where((F.col("lo") != 1) | (F.col("hi") != F.col("c")) | (F.col("d") != F.col("c"))).count() == 0
-    counters = spark.read.parquet(f"{out}/counters")
+    counters = billing.counters_of(spark.read.parquet(f"{out}/invoices"))
     joined = stats.join(counters, ["position_name", "entity"])
     assert joined.where(F.col("hi") != F.col("last_number")).count() == 0
 
@@ -103,3 +104,14 @@ def test_policyholder_counts(spark, sf_dir):
     out = scratch()
     counts = {r["action"]: r["policies"] for r in runs.policyholder_run(spark, sf_dir, out).collect()}
     assert set(counts) <= {"insert", "update", "none"}
+
+
+def test_second_period_returns_and_settles_what_it_stores(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="runs-")
+    first = runs.invoice_run(spark, sf_dir, out, period_seq=NOVEMBER_2024, settle_orders=True)
+    settled = spark.read.parquet(f"{out}/settled_orders").count()
+    second = runs.invoice_run(spark, sf_dir, out, period_seq=DECEMBER_2024, settle_orders=True)
+    assert first.count() > 0 and second.count() > 0
+    assert first.count() + second.count() == spark.read.parquet(f"{out}/invoices").count()
+    assert spark.read.parquet(f"{out}/settled_orders").count() > settled > 0
+
