@@ -161,6 +161,7 @@ def upsert_credit_policies(moves: DataFrame, book: DataFrame) -> DataFrame:
     return (m.join(matched, ["modality", "policy_no"], "inner")
             .select("modality", "policy_no", "policy_year", "product_id", "broker_code", "sub_code",
                     "effective_date", "start_date", "end_date", "expiry_date",
+                    # A share of 1,000% or more can't be stored and stays unknown.
                     (F.col("share") * 100).try_cast("decimal(5,2)").alias("share_pct"),
                     F.when(F.col("start_date") == F.col("end_date"), F.lit(VOID))
                      .otherwise(F.lit(ACTIVE)).alias("active"),

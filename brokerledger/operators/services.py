@@ -178,7 +178,7 @@ def settlement_detail_rows(txns: DataFrame, classifiers: DataFrame, portfolio: D
     extra = _statement_rows(txns, classifiers).select(
         "batchname", "line_no", "mes_cierre", "compania", "country", "num_poliza",
         "fecha_efecto_anualidad", "fec_movimiento", "num_factura", "tipo_comision", "tipo_mvto",
-        "num_mvto", "iddivisa", "entity")
+        "num_mvto", "iddivisa", "entity").dropDuplicates(["batchname", "line_no"])  # a repeated line is a copy
     seqs = dimension(positions_by_name(brokers).select("position_name", "position_seq"))
     return (detail.join(extra, ["batchname", "line_no"], "inner")
             .join(seqs, "position_name", "left")

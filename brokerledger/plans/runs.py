@@ -55,8 +55,9 @@ def accounting_export_run(spark: SparkSession, base: str, out: str,
     t = Tables(spark, base)
     log_path = _path(out, "accounting_sent")
     sent = io.read_or_empty(spark, log_path, SENT_LOG_SCHEMA)
-    entries = exports.accounting_entries(t.credits, t.txns, t.brokers, t.classifiers, period_seq,
-                                         sent=sent.where(F.col("status") == "ENVIADO")).cache()
+    # Stored before the log changes, since the log decides which entries are new.
+    entries = _materialise_to(spark, exports.accounting_entries(
+        t.credits, t.txns, t.brokers, t.classifiers, period_seq, sent=sent.where(F.col("status") == "ENVIADO")), out, "accounting")
     if entries.isEmpty():
         return entries
     stamp = dt.datetime.now()

@@ -115,3 +115,10 @@ def test_second_period_returns_and_settles_what_it_stores(spark, sf_dir):
     assert first.count() + second.count() == spark.read.parquet(f"{out}/invoices").count()
     assert spark.read.parquet(f"{out}/settled_orders").count() > settled > 0
 
+
+def test_second_accounting_export_returns_its_entries(spark, sf_dir):
+    out = scratch()
+    runs.accounting_export_run(spark, sf_dir, out, NOVEMBER_2024)
+    logged = spark.read.parquet(f"{out}/accounting_sent").count()
+    entries = runs.accounting_export_run(spark, sf_dir, out, DECEMBER_2024)
+    assert entries.count() == spark.read.parquet(f"{out}/accounting_sent").count() - logged > 0

@@ -1,5 +1,8 @@
 import pytest
 
+from brokerledger.operators import ingest
+from brokerledger.operators import services as service_ops
+from brokerledger.sources import Tables
 from brokerledger.operators import services_sql as q
 from brokerledger.plans import services
 from tests.conftest import assert_same_rows, duck_over
@@ -32,3 +35,10 @@ def test_statement_detail_sums_to_header(spark, sf_dir):
     bad = joined.where(~F.coalesce((F.col("c") == F.col("collected")) & (F.col("n") == F.col("lines")),
                                    F.lit(False)) & F.col("collected").isNotNull())
     assert bad.count() == 0
+
+
+def test_repeated_lines_keep_their_number_in_the_detail_view(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    txns = service_ops.service_transactions(ingest.parse_service_records(t.commission_records), t.brokers)
+    lines = service_ops.settlement_detail(txns, t.classifiers, t.portfolio).count()
+    assert service_ops.settlement_detail_rows(txns, t.classifiers, t.portfolio, t.brokers).count() == lines
