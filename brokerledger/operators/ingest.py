@@ -394,7 +394,7 @@ PENDING = "PENDIENTE"
 def bulk_rejection() -> Column:
     """First rule a bulk policy line breaks: a required field missing, then a bad date."""
     missing = reduce(lambda a, b: a | b, [is_blank(c) for c in BULK_REQUIRED])
-    bad_date = reduce(lambda a, b: a | b, [~F.col(c).rlike("^[0-9/-]*$") for c in BULK_DATES])
+    bad_date = reduce(lambda a, b: a | b, [F.col(c).rlike("[^0-9/-]") for c in BULK_DATES])
     return F.when(missing, F.lit(BULK_REASON_NULL)).when(bad_date, F.lit(BULK_REASON_DATE))
 
 
@@ -403,18 +403,3 @@ def validate_bulk_policies(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = raw.withColumn("reason", bulk_rejection())
     return (checked.where(F.col("reason").isNull()).drop("reason"),
             checked.where(F.col("reason").isNotNull()))
-
-
-def append_batch_once(history: DataFrame, load: DataFrame, user: str, loaded_at) -> DataFrame:
-    """History rows to add: the load's files that history does not hold yet, as pending.
-
-    A file already present in history adds nothing, so a repeated load is
-    harmless.
-    """
-    known = history.select("batchname").distinct()
-    new = load.join(known, "batchname", "left_anti")
-    return (new.withColumn("prima_neta", comma_decimal("prima_neta", 15, 2))
-            .withColumn("num_poliza", digits_int("num_poliza", "bigint"))
-            .withColumn("modif_user", F.lit(user))
-            .withColumn("createdate", F.lit(loaded_at).cast("timestamp_ntz"))
-            .withColumn("estadoreg", F.lit(PENDING)))

@@ -233,3 +233,19 @@ SELECT source, batchname, line_no, {_int('idpais')} AS country_id,
             THEN 'PENDIENTE' ELSE 'ERROR_PAIS' END AS status
 FROM lines
 """
+
+MOVEMENT_HISTORY_SQL = f"""
+WITH lines AS (
+  SELECT 'credit' AS source, batchname, line_no, modality, policy_no, movement_type, country_id
+  FROM ({TYPE_CREDIT_MOVEMENTS_SQL})
+  UNION ALL
+  SELECT 'surety', batchname, line_no, modality, policy_no, movement_type, country_id
+  FROM ({TYPE_SURETY_MOVEMENTS_SQL}))
+SELECT source, batchname, line_no, modality, policy_no, movement_type,
+       CASE WHEN country_id BETWEEN 1 AND 52
+              OR country_id IN (SELECT TRY_CAST(item_id AS INTEGER) FROM classifiers
+                                WHERE remove_date = DATE '2200-01-01' AND is_last AND category = 'COUNTRY'
+                                  AND TRY_CAST(item_id AS INTEGER) IS NOT NULL)
+            THEN 'ENVIADO' ELSE 'ERROR_PAIS' END AS status
+FROM lines
+"""

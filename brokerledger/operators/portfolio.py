@@ -236,8 +236,9 @@ def renew_policies(renewals: DataFrame, book: DataFrame, keys=("modality", "poli
 
 
 def renew_credit_policies(moves: DataFrame, book: DataFrame) -> DataFrame:
-    renewals = latest_per_policy(moves.where(F.col("movement_type") == RENEWAL))
-    return renew_policies(renewals, book.where(F.col("line") == "CREDITO"))
+    keys = ("modality", "policy_no", "product_id")
+    renewals = latest_per_policy(moves.where(F.col("movement_type") == RENEWAL), keys)
+    return renew_policies(renewals, book.where(F.col("line") == "CREDITO"), keys)
 
 
 # ----------------------------------------------------------- surety bonds
@@ -282,10 +283,10 @@ def upsert_surety_bonds(moves: DataFrame, book: DataFrame) -> DataFrame:
 def renew_surety_bonds(moves: DataFrame, book: DataFrame) -> DataFrame:
     """Renewals of bonds, over book rows whose effective and start dates are equal.
 
-    Surety lines carry no policy year: the renewal rolls the latest stored
-    year into the next one.
+    Surety lines carry no policy year: the renewal rolls the bond's latest
+    stored year into the next one, and leaves the policy's other bonds alone.
     """
-    keys = ["modality", "policy_no"]
+    keys = ["modality", "policy_no", "product_id", "bond_no", "host_bond_no"]
     renewals = latest_per_policy(moves.where(F.col("movement_type") == RENEWAL), tuple(keys))
     bonds = book.where((F.col("line") == "CAUCION") & (F.col("effective_date") == F.col("start_date")))
     last_year = bonds.groupBy(*keys).agg(F.max("policy_year").alias("_y"))

@@ -8,8 +8,9 @@ from pyspark.sql import Window
 
 from brokerledger.functions.classifiers import live
 from brokerledger.functions.lookups import dimension
-from brokerledger.functions.parse import pad
+from brokerledger.functions.parse import digits_int, pad
 from brokerledger.operators import dimensions as dims
+from brokerledger.operators.portfolio import ACTIVE
 
 MOVEMENT_GROUP = ("cod_operacion", "cod_aval", "num_recibo", "num_mvto")
 RECEIPT_KEY = ("cod_operacion", "cod_aval", "num_recibo")
@@ -79,23 +80,25 @@ def classify_receipt_events(history: DataFrame) -> DataFrame:
             .where(F.col("state").isNotNull()))
 
 
-def release_early_collections(history: DataFrame) -> DataFrame:
-    """Release collections parked before their issue.
-
-    A parked collection (13/12) is released by the first issue (15/22) of the
-    same operation and risk in its own or a later file: lowest file, then
-    receipt and movement number.  One aggregate per (operation, risk, file)
-    keeps that file's first issue and whether it parks collections, so the
-    ordered search runs over files, not rows, and a hot operation cannot pile
-    its rows into one task; parked rows then pick up their release by an
-    equi-join on (operation, risk, file).
-    """
-    def kind(mv, sit):
-        return (F.col("tipo_mvto") == mv) & (F.col("situacion_recibo") == sit)
+def is_kind(kind: tuple[str, str]) -> Column:
+    """Whether a history row is of a (movement type, situation) pair."""
+    return (F.col("tipo_mvto") == kind[0]) & (F.col("situacion_recibo") == kind[1])
+
+
+RELEASE_KEY = ["cod_operacion", "cod_riesgo", "batchname"]
+
 
-    is_parked = kind(*EARLY_COLLECTION)
-    is_issue = kind(*RELEASING_ISSUE)
-    relevant = history.where(is_parked | is_issue)
+def releasing_issues(history: DataFrame) -> DataFrame:
+    """The issue that releases the collections parked by each operation, risk and file.
+
+    It is the first issue (15/22) of the same operation and risk in the same
+    or a later file: lowest file, then receipt and movement number.  One
+    aggregate per (operation, risk, file) keeps that file's first issue and
+    whether it parks collections, so the ordered search runs over files, not
+    rows, and a hot operation cannot pile its rows into one task.
+    """
+    is_parked = is_kind(EARLY_COLLECTION)
+    is_issue = is_kind(RELEASING_ISSUE)
     issue = F.struct(as_number(F.col("num_recibo")).alias("receipt_no_n"),
                      F.col("num_recibo").alias("receipt_no"),
                      as_number(F.col("num_mvto")).alias("movement_no_n"),
@@ -103,15 +106,18 @@ def release_early_collections(history: DataFrame) -> DataFrame:
                      F.col("fecha_datos").alias("data_date"),
                      F.col("fecha_efecto_anualidad").alias("policy_year_date"),
                      F.col("batchname").alias("batch"))
-    per_file = (relevant.groupBy("cod_operacion", "cod_riesgo", "batchname")
+    per_file = (history.where(is_parked | is_issue).groupBy(*RELEASE_KEY)
                 .agg(F.min(F.when(is_issue, issue)).alias("_issue"),
                      F.max(is_parked).alias("_parks")))
     following = (Window.partitionBy("cod_operacion", "cod_riesgo").orderBy("batchname")
                  .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    resolved = (per_file.withColumn("_release", F.first("_issue", ignorenulls=True).over(following))
-                .where(F.col("_parks"))
-                .select("cod_operacion", "cod_riesgo", "batchname", "_release"))
-    joined = relevant.where(is_parked).join(resolved, ["cod_operacion", "cod_riesgo", "batchname"], "left")
+    return (per_file.withColumn("_release", F.first("_issue", ignorenulls=True).over(following))
+            .where(F.col("_parks")).select(*RELEASE_KEY, "_release"))
+
+
+def release_early_collections(history: DataFrame) -> DataFrame:
+    """Collections (13/12) parked before their issue, each with the issue that releases it."""
+    joined = history.where(is_kind(EARLY_COLLECTION)).join(releasing_issues(history), RELEASE_KEY, "left")
     rel = F.col("_release")
     released = rel.isNotNull()
     return joined.select(
@@ -124,6 +130,60 @@ def release_early_collections(history: DataFrame) -> DataFrame:
         F.when(released, F.lit("C")).alias("state"))
 
 
+ASSIGNED, NO_BROKER, NO_POLICY = "ENVIADA", "SIN MEDIADOR", "NO_CARTERA"
+WAITS_FOR_ISSUE, ORDER_ONLY = "PTE_EMIS", "ENV_ORDER"
+
+
+def holders_on(policies: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """Brokers holding each (modality, policy_no, day), as ``holders``.
+
+    Policies that the portfolio lacks are left out; those without a broker on
+    that day have an empty list.
+    """
+    day = ["modality", "policy_no", "day"]
+    holds = (F.col("active") == ACTIVE) & F.col("day").between(F.col("start_date"), F.col("end_date"))
+    book = portfolio.select("modality", "policy_no", "active", "start_date", "end_date", "share_pct",
+                            F.concat("broker_code", F.lit("-"), "sub_code").alias("_position"))
+    per_broker = (policies.select(*day).distinct().join(book, ["modality", "policy_no"])
+                  .groupBy(*day, F.when(holds, F.col("_position")).alias("position_name"))
+                  .agg((F.max("share_pct") / 100).cast("decimal(7,6)").alias("share")))
+    holder = F.when(F.col("position_name").isNotNull(), F.struct("position_name", "share"))
+    return per_broker.groupBy(*day).agg(F.collect_list(holder).alias("holders"))
+
+
+def stage_receipts(history: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """Every history row with its order, event and status, once per broker it is assigned to.
+
+    Rows with a commission event, and parked collections whose issue has
+    arrived, are transactions; they go to the brokers who hold the policy on
+    the movement's date.  Other rows have no broker.
+    """
+    parked, rel = is_kind(EARLY_COLLECTION), F.when(is_kind(EARLY_COLLECTION), F.col("_release"))
+    rows = (history.join(releasing_issues(history), RELEASE_KEY, "left")
+            .select(F.coalesce(rel["batch"], F.col("batchname")).alias("batchname"),
+                    "cod_operacion", "num_recibo", "num_mvto",
+                    order_id(F.col("cod_operacion"), F.when(rel.isNotNull(), rel["receipt_no"])
+                             .otherwise(F.col("num_recibo"))).alias("order_id"),
+                    F.when(rel.isNotNull(), F.lit("C"))
+                     .otherwise(event_of(F.col("tipo_mvto"), F.col("situacion_recibo"))).alias("state"),
+                    F.col("importe_mvto_riesgo").alias("value"), parked.alias("_parked"),
+                    F.substring("cod_operacion", 1, 3).alias("modality"),
+                    digits_int(F.substring("cod_operacion", 4, 8), "bigint").alias("policy_no"),
+                    F.col("fecha_mvto").alias("day")))
+    is_txn = F.col("state").isNotNull()
+    policies = history.select(F.substring("cod_operacion", 1, 3).alias("modality"),
+                              digits_int(F.substring("cod_operacion", 4, 8), "bigint").alias("policy_no"),
+                              F.col("fecha_mvto").alias("day"))
+    status = (F.when(is_txn & (F.size("holders") > 0), F.lit(ASSIGNED))
+              .when(is_txn & F.col("holders").isNotNull(), F.lit(NO_BROKER)).when(is_txn, F.lit(NO_POLICY))
+              .when(F.col("_parked"), F.lit(WAITS_FOR_ISSUE)).otherwise(F.lit(ORDER_ONLY)))
+    return (rows.join(holders_on(policies, portfolio), ["modality", "policy_no", "day"], "left")
+            .withColumn("status", status)
+            .withColumn("_holder", F.explode_outer(F.when(is_txn, F.col("holders"))))
+            .select("batchname", "cod_operacion", "num_recibo", "num_mvto", "order_id", "state", "value",
+                    "_holder.position_name", "_holder.share", "status"))
+
+
 def receipt_orders(latest: DataFrame, classifiers: DataFrame) -> DataFrame:
     """One sales order per receipt with product, line and currency."""
     receipts = (latest.where(F.col("num_recibo").isNotNull())

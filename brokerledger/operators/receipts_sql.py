@@ -94,3 +94,40 @@ FROM history
 WHERE cod_operacion || lpad(num_recibo, 6, '0') IN
   (SELECT order_id FROM corrections WHERE kind = '-NOCAR' AND status = 'PENDIENTE')
 """
+
+STAGE_RECEIPTS_SQL = f"""
+WITH {HISTORY},
+numbered AS (SELECT *, row_number() OVER () AS id FROM history),
+events AS (SELECT DISTINCT tipo_mvto, situacion_recibo, state FROM ({CLASSIFY_RECEIPT_EVENTS_SQL})),
+issues AS (SELECT * FROM numbered WHERE tipo_mvto = '15' AND situacion_recibo = '22'),
+released AS (
+  SELECT p.id, i.batchname, i.num_recibo,
+         row_number() OVER (PARTITION BY p.id ORDER BY i.batchname, TRY_CAST(i.num_recibo AS DECIMAL(38,6)), i.num_recibo,
+                                     TRY_CAST(i.num_mvto AS DECIMAL(38,6)), i.num_mvto) AS rn
+  FROM numbered p JOIN issues i
+    ON i.cod_operacion = p.cod_operacion AND i.cod_riesgo = p.cod_riesgo AND i.batchname >= p.batchname
+  WHERE p.tipo_mvto = '13' AND p.situacion_recibo = '12'),
+staged AS (
+  SELECT n.id, coalesce(r.batchname, n.batchname) AS batchname, cod_operacion, n.num_recibo, num_mvto, fecha_mvto,
+         cod_operacion || CASE WHEN length(coalesce(r.num_recibo, n.num_recibo)) >= 6 THEN coalesce(r.num_recibo, n.num_recibo)
+                               ELSE lpad(coalesce(r.num_recibo, n.num_recibo), 6, '0') END AS order_id,
+         CASE WHEN r.id IS NOT NULL THEN 'C' ELSE e.state END AS state, importe_mvto_riesgo AS value,
+         n.tipo_mvto = '13' AND n.situacion_recibo = '12' AS parked,
+         substr(cod_operacion, 1, 3) AS modality,
+         CASE WHEN regexp_full_match(substr(cod_operacion, 4, 8), '[0-9]+')
+              THEN CAST(substr(cod_operacion, 4, 8) AS BIGINT) END AS policy_no
+  FROM numbered n LEFT JOIN (SELECT * FROM released WHERE rn = 1) r ON r.id = n.id
+  LEFT JOIN events e ON e.tipo_mvto = n.tipo_mvto AND e.situacion_recibo = n.situacion_recibo),
+holders AS (
+  SELECT s.id, p.broker_code || '-' || p.sub_code AS position_name, max(share_pct) / 100 AS share
+  FROM staged s JOIN portfolio p ON p.policy_no = s.policy_no AND p.modality = s.modality AND p.active = 1
+       AND s.fecha_mvto BETWEEN p.start_date AND p.end_date
+  WHERE s.state IS NOT NULL GROUP BY ALL)
+SELECT batchname, cod_operacion, num_recibo, num_mvto, order_id, state, value, position_name,
+       CAST(share AS DECIMAL(7,6)) AS share,
+       CASE WHEN state IS NULL THEN CASE WHEN parked THEN 'PTE_EMIS' ELSE 'ENV_ORDER' END
+            WHEN position_name IS NOT NULL THEN 'ENVIADA'
+            WHEN EXISTS (SELECT 1 FROM portfolio p WHERE p.policy_no = s.policy_no AND p.modality = s.modality)
+            THEN 'SIN MEDIADOR' ELSE 'NO_CARTERA' END AS status
+FROM staged s LEFT JOIN holders USING (id)
+"""

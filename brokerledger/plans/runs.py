@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerledger import io
-from brokerledger.operators import billing, exports, ingest, portfolio as pf, receipts, services
+from brokerledger.operators import billing, deliveries, exports, ingest, movements, portfolio as pf, receipts, services
 from brokerledger.plans.params import AS_OF, CORRECTIONS_AS_OF, RUN_PERIOD_SEQ
+from brokerledger.session import checkpoint_dir
 from brokerledger.sources import Tables
 
 
@@ -19,6 +20,11 @@ def _path(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
 
+def _output_folder(spark: SparkSession, out: str | None) -> str:
+    """``out``, or a fresh folder that all machines share: then the run starts from nothing."""
+    return out or _path(checkpoint_dir(spark), f"run-{uuid.uuid4().hex}")
+
+
 def receipt_load_run(spark: SparkSession, base: str, out: str, revision: int = 1) -> dict[str, str]:
     """Load every receipt file: quarantine, registry, history and staged transactions.
 
@@ -240,3 +246,86 @@ def transfer_stage_run(spark: SparkSession, base: str, out: str) -> DataFrame:
     _request(spark, out, "TRANSFERRED_POLICY_IMPORT",
              t.credit_moves.select("batchname").distinct().where(F.col("batchname").contains("MVCAR")))
     return staged
+
+
+def bulk_delivery_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Load the bulk policy deliveries that aren't registered yet; returns their registry rows.
+
+    The registry row is written last and every other output is replaced
+    delivery by delivery, so a run that stopped halfway is simply repeated.
+    """
+    out = _output_folder(spark, out)
+    registry_path = _path(out, "bulk_registry")
+    registry = io.read_or_empty(spark, registry_path, deliveries.REGISTRY_SCHEMA)
+    landed = Tables(spark, base).bulk_policies
+    new = _materialise_to(spark, deliveries.register_deliveries(landed, registry), out, "bulk_registry")
+    revisions = new.select(*deliveries.DELIVERY, "revision")
+    lines = landed.join(revisions, list(deliveries.DELIVERY))
+    io.replace_partitions(deliveries.newest_deliveries(lines), _path(out, "bulk_landing"), "batchname")
+    io.replace_partitions(deliveries.rejected_lines(lines), _path(out, "bulk_quarantine"), "batchname", "revision")
+    io.replace_partitions(deliveries.accepted_history(landed, new), _path(out, "bulk_history"), "batchname")
+    io.append(new, registry_path)
+    return new
+
+
+def receipt_staging_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Stage the receipt history as orders and assigned transactions, and publish each file once.
+
+    Returns every staged row.  Files published before aren't published again.
+    """
+    out = _output_folder(spark, out)
+    t = Tables(spark, base)
+    history = _materialise_to(spark, ingest.receipt_history(t.receipt_moves), out, "receipt_history")
+    staged = _materialise_to(spark, receipts.stage_receipts(history, t.portfolio), out, "receipt_stage")
+    orders = receipts.receipt_orders(receipts.latest_receipt_state(history), t.classifiers)
+    io.overwrite(orders, _path(out, "receipt_orders"))
+    missing = F.col("status").isin(receipts.NO_BROKER, receipts.NO_POLICY)
+    io.overwrite(staged.where(missing).groupBy("batchname", "status").agg(F.count(F.lit(1)).alias("rows")),
+                 _path(out, "receipts_without_broker"))
+    published_path = _path(out, "published_transactions")
+    published = io.read_or_empty(spark, published_path, staged.schema).select("batchname").distinct()
+    pending = staged.where(F.col("status") == receipts.ASSIGNED).join(published, "batchname", "left_anti")
+    io.append(_materialise_to(spark, pending.select(*staged.columns), out, "published"), published_path)
+    return staged
+
+
+MOVEMENT_RUN_SCHEMA = "run int, folder string, source string, batchname string, lines bigint, waiting bigint"
+
+
+def portfolio_movement_run(spark: SparkSession, base: str, out: str | None = None,
+                           as_of: dt.date = AS_OF) -> DataFrame:
+    """Apply the movements no earlier run applied; returns every movement line with its status.
+
+    Each run writes a new portfolio and its typed movements to a folder of its
+    own; the registry, written last, makes them count.  So a run that stopped
+    halfway changes nothing, and no movement is applied twice.
+    """
+    out = _output_folder(spark, out)
+    t = Tables(spark, base)
+    registry_path = _path(out, "movement_runs")
+    registry = io.read_or_empty(spark, registry_path, MOVEMENT_RUN_SCHEMA)
+    done = registry.select("run", "folder").distinct().orderBy("run").collect()  # one row per earlier run
+    status = movements.movement_history(t.credit_moves, t.surety_moves, t.classifiers)
+    moves = movements.applicable_movements(t.credit_moves, t.surety_moves, t.classifiers)
+    book = t.portfolio
+    if done:
+        book = spark.read.parquet(_path(done[-1]["folder"], "portfolio"))
+        applied = spark.read.parquet(*[_path(r["folder"], "movements") for r in done]).select(*movements.LINE_KEY)
+        moves = moves.join(applied, movements.LINE_KEY, "left_anti")
+    folder = _path(out, f"movement_run_{uuid.uuid4().hex}")
+    moves.write.parquet(_path(folder, "movements"))
+    moves = spark.read.parquet(_path(folder, "movements"))
+    if done and moves.isEmpty():
+        return status
+    snapshots = _path(out, "portfolio_snapshots")
+    if not io.exists(spark, _path(snapshots, f"snapshot_date={as_of}")):  # the day's first state is the one kept
+        io.replace_partitions(pf.portfolio_snapshot(book, as_of), snapshots, "snapshot_date")
+    movements.apply_movements(book, moves.drop("source"), as_of).write.parquet(_path(folder, "portfolio"))
+    transfer_stage_run(spark, base, out)
+    per_file = status.groupBy("source", "batchname").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("status") == movements.WAITING).alias("waiting"))
+    if done:
+        per_file = per_file.join(moves.select("source", "batchname").distinct(), ["source", "batchname"], "left_semi")
+    io.append(per_file.select(F.lit(len(done) + 1).alias("run"), F.lit(folder).alias("folder"), "source",
+                              "batchname", "lines", "waiting"), registry_path)
+    return status

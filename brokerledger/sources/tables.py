@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "receipt_moves", "credit_moves", "surety_moves", "commission_records",
     "portfolio", "brokers", "classifiers", "txns", "credits", "payments",
-    "corrections", "instalments",
+    "corrections", "instalments", "commission_plans", "vendor_config", "vendor_requests", "bulk_policies",
 )
 
 

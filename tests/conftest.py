@@ -12,7 +12,7 @@ from brokerledger.session import build_session, checkpoint_dir
 
 TABLES = ("receipt_moves", "credit_moves", "surety_moves", "commission_records",
           "portfolio", "brokers", "classifiers", "txns", "credits", "payments",
-          "corrections", "instalments")
+          "corrections", "instalments", "commission_plans", "vendor_config", "vendor_requests", "bulk_policies")
 
 
 def data_root() -> str:
