@@ -99,24 +99,14 @@ def search_portfolio(portfolio: DataFrame, brokers: DataFrame, visible: DataFram
                       "position_name", "start_date", "end_date", "active", "holder_name")
 
 
-def commission_plans(portfolio: DataFrame, brokers: DataFrame, classifiers: DataFrame) -> DataFrame:
-    """Commission-plan rates: per position, product and validity window.
+def commission_plans(plans: DataFrame, brokers: DataFrame) -> DataFrame:
+    """Agreed plan rates with the unit, territory and manager of their position.
 
-    The book's special rates win over the product's default rates.
+    Positions without a broker keep their plans; those fields are NULL.
     """
-    prod = dims.with_product(portfolio, classifiers)
-    pos = dimension(dims.broker_positions(brokers.withColumn("remove_date", F.lit(OPEN_END)))
-                    .select("broker_code", "sub_code", "position_name", "territory",
-                            "business_unit", F.col("position_seq").alias("_seq")))
-    managers = dimension(brokers.select(F.col("position_seq").alias("_seq"), "channel_manager"))
-    return (prod.join(pos, ["broker_code", "sub_code"], "left")
-            .join(managers, "_seq", "left")
-            .select(F.coalesce("position_name", F.concat_ws("-", "broker_code", "sub_code")).alias("position_name"),
-                    "business_unit", "line", "product_id", "territory", "channel_manager",
-                    F.coalesce(F.col("special_issue_rate").cast("decimal(10,3)"), F.col("issue_rate")).alias("issue_rate"),
-                    F.coalesce(F.col("special_renewal_rate").cast("decimal(10,3)"), F.col("renewal_rate")).alias("renewal_rate"),
-                    "start_date", "end_date")
-            .distinct())
+    positions = dimension(brokers.groupBy("position_name").agg(
+        F.min_by(F.struct("business_unit", "territory", "channel_manager"), "position_seq").alias("_broker")))
+    return plans.join(positions, "position_name", "left").select(*plans.columns, "_broker.*")
 
 
 # Line filter value that selects both lines of business.

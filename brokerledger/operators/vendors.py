@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerledger.functions.classifiers import live
 from brokerledger.functions.lookups import dimension
+from brokerledger.functions.parse import pad
 from brokerledger.operators.ingest import PORTUGAL, SPAIN
 
 # Entities of the Spanish group and of the Portuguese branch.
@@ -109,12 +110,7 @@ def vendor_bank_details(brokers: DataFrame, classifiers: DataFrame, payments: Da
                     F.col("_paid").isNotNull().alias("has_payments")))
 
 
-# Accounting configurations (entities) of each business unit and channel;
-# channel NULL applies to every channel of the unit.
-DEFAULT_VENDOR_CONFIG = (
-    (1, None, "CE01"), (1, None, "CE14"), (2, None, "CE03"), (3, None, "CE20"), (3, None, "CE22"),
-)
-# Vendor record actions: creation for units of Spain, change elsewhere.
+# What a request asks the vendor master for: a new vendor, or a change.
 CREATE, CHANGE = "Alta", "Modificacion"
 PENDING_SEND = "PTE_ENVIO"
 CHILE = 63
@@ -122,60 +118,64 @@ CHILE = 63
 
 def chilean_tax_id(tax_id: Column) -> Column:
     """Chilean tax ids without separator get ``-`` before the check character."""
-    plain = ~tax_id.contains("-")
-    return F.when(plain & (F.length(tax_id) > 1),
-                  F.concat(F.expr("substring(tax_id, 1, length(tax_id) - 1)"), F.lit("-"),
-                           F.expr("substring(tax_id, length(tax_id), 1)"))).otherwise(tax_id)
+    return F.regexp_replace(tax_id, "([^-])(.)$", "$1-$2")
 
 
-def vendor_records(brokers: DataFrame, config: DataFrame, classifiers: DataFrame) -> DataFrame:
-    """One vendor-master record per broker and accounting configuration.
+NO_EMAIL = "noemail@noemail.com"
 
-    ``config`` holds (business_unit, channel, entity); a NULL channel covers
-    every channel.  Fields are trimmed and cut to their widths.
-    """
-    terms = vendor_payment_terms(brokers, classifiers)
-    b = broker_countries(brokers, classifiers)
-    cfg = F.broadcast(config.withColumnRenamed("business_unit", "_unit")
-                      .withColumnRenamed("channel", "_channel"))
-    fanned = b.join(cfg, (F.col("business_unit") == F.col("_unit")) &
-                    (F.col("_channel").isNull() | (F.col("_channel") == F.col("channel"))), "inner")
 
+def vendor_records(brokers: DataFrame, requests: DataFrame, config: DataFrame, classifiers: DataFrame) -> DataFrame:
+    """One vendor-master record per request and accounting configuration of the broker's unit and channel.
+
+    Texts are trimmed and cut to the widths of the vendor master.
+    """
     def cut(c, n):
-        return F.substring(F.trim(F.col(c)), 1, n)
-    tax = F.when(F.col("country_id") == CHILE, chilean_tax_id(F.trim(F.col("tax_id")))) \
-        .otherwise(F.trim(F.col("tax_id")))
-    line_letter = F.when(F.col("business_unit") == 1, F.lit("C")).otherwise(F.lit("P"))
-    rec = fanned.select(
-        "position_seq", "position_name", "entity",
-        F.when(F.col("business_unit") == 1, F.lit(CREATE)).otherwise(F.lit(CHANGE)).alias("action"),
-        F.concat(line_letter, F.coalesce(F.col("host_id"), F.lit(""))).alias("host_code"),
-        F.substring(tax, 1, 15).alias("tax_id"),
-        cut("first_name", 35).alias("first_name"), cut("last_name", 35).alias("last_name"),
-        cut("street", 35).alias("street"), cut("postcode", 10).alias("postcode"),
-        cut("town", 35).alias("town"),
-        F.when(F.col("country_id") == SPAIN, cut("province", 3)).alias("province"),
+        return F.substring(F.trim(c), 1, n)
+    iso = dimension(live(classifiers, "COUNTRY").groupBy(F.col("item_id").try_cast("int").alias("country_id"))
+                    .agg(F.max("attr1").alias("country_iso")))
+    entities = dimension(config.select("business_unit", "channel", "entity", F.trim("line").alias("line"), *[
+        cut(c, n).alias(c) for c, n in (("related_account", 10), ("treasury_group", 10), ("vendor_type", 25),
+                                        ("company_type", 20), ("payment_type", 1))]))
+    fanned = (requests.join(dimension(brokers), "position_seq").join(iso, "country_id", "left")
+              .drop("line").join(entities, ["business_unit", "channel"]))
+    tax = F.when(F.col("country_id") == CHILE, chilean_tax_id(cut("tax_id", 16))).otherwise(cut("tax_id", 16))
+    records = fanned.select(
+        "request_seq", "requested_at", "position_seq", "position_name", "entity", F.col("kind").alias("action"),
+        F.concat("line", F.coalesce("host_id", F.lit(""))).alias("host_code"), tax.alias("tax_id"),
+        cut(F.concat_ws(" ", "first_name", "last_name"), 40).alias("name"),
+        cut("street", 60).alias("street"), cut("postcode", 10).alias("postcode"), cut("town", 40).alias("town"),
+        cut("country_iso", 3).alias("country_iso"),
+        F.when(F.col("country_id") == SPAIN, pad("province", 2)).otherwise(F.lit("")).alias("province"),
         F.when(F.col("country_id") == PORTUGAL, F.lit("P")).otherwise(F.lit("S")).alias("language"),
-        cut("phone", 16).alias("phone"), cut("email", 241).alias("email"),
-        F.floor(F.coalesce(F.col("withholding"), F.lit(0)) * 100).cast("int").alias("withholding"),
-        "iban", "bic")
-    return (rec.join(terms, ["position_seq", "entity"], "left")
+        cut("phone", 30).alias("phone"), F.coalesce("email", F.lit(NO_EMAIL)).alias("email"),
+        F.when(F.col("nature") == "F", F.lit("X")).otherwise(F.lit("")).alias("natural_person"),
+        F.floor(F.col("withholding") * 100).cast("int").alias("withholding"),
+        cut("iban", 34).alias("iban"), cut("bic", 11).alias("bic"),
+        "related_account", "treasury_group", "vendor_type", "company_type", "payment_type", "case_id", "requested_by")
+    return (records.join(vendor_payment_terms(brokers, classifiers), ["position_seq", "entity"], "left")
             .withColumn("status", F.lit(PENDING_SEND)))
 
 
+def latest_requests(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split records into those of each broker's earlier requests and those of the latest one of its kind."""
+    asked = F.struct("requested_at", "request_seq")
+    latest = asked == F.max(asked).over(Window.partitionBy("position_seq", "action"))
+    marked = records.withColumn("_latest", latest)
+    return marked.where(~F.col("_latest")).drop("_latest"), marked.where(F.col("_latest")).drop("_latest")
+
+
 def replace_pending_vendors(outbox: DataFrame, new: DataFrame) -> DataFrame:
     """Supersede pending outbox records by newer ones.
 
-    A pending creation is replaced by a new creation with the same tax id; a
-    pending change by a new change with the same host code and entity.
-    Records already sent stay; new records are appended.
+    A pending creation is replaced by a new creation with the same tax id, or
+    the same host code where there is none; a pending change by a new change
+    with the same host code and entity.  Records already sent stay.
     """
-    pending = F.col("status") == PENDING_SEND
-    new_creates = new.where(F.col("action") == CREATE).select("tax_id").distinct()
-    new_changes = new.where(F.col("action") == CHANGE).select("host_code", "entity").distinct()
-    creates = outbox.where(pending & (F.col("action") == CREATE)).join(new_creates, "tax_id", "left_anti")
-    changes = outbox.where(pending & (F.col("action") == CHANGE)).join(
-        new_changes, ["host_code", "entity"], "left_anti")
-    others = outbox.where(~pending | ~F.col("action").isin(CREATE, CHANGE))
-    return (others.unionByName(creates).unionByName(changes)
+    def vendor(action):
+        return (F.when(action == CREATE, F.coalesce("tax_id", "host_code"))
+                .when(action == CHANGE, F.concat_ws("/", "host_code", "entity")))
+    newer = new.select("action", vendor(F.col("action")).alias("_vendor")).distinct()
+    # Sent records have no key here, so nothing replaces them.
+    keyed = outbox.withColumn("_vendor", F.when(F.col("status") == PENDING_SEND, vendor(F.col("action"))))
+    return (keyed.join(newer, ["action", "_vendor"], "left_anti").select(*outbox.columns)
             .unionByName(new.select(*outbox.columns)))

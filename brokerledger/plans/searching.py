@@ -34,7 +34,7 @@ def search_portfolio(spark: SparkSession, base: str, line: str = "CREDITO",
 
 def search_commission_plans(spark: SparkSession, base: str, on: dt.date = PORTFOLIO_DATE,
                             unit: int | None = 1, line: str = search.BOTH_LINES) -> DataFrame:
-    """Commission-plan rates valid around a date, derived from the book and products."""
+    """Agreed commission rates valid around a date."""
     t = Tables(spark, base)
-    plans = search.commission_plans(t.portfolio, t.brokers, t.classifiers)
+    plans = search.commission_plans(t.commission_plans, t.brokers)
     return search.search_commission_plans(plans, on, unit=unit, line=line)

@@ -8,12 +8,6 @@ from brokerledger.operators import vendors
 from brokerledger.sources import Tables
 
 
-def vendor_config(spark: SparkSession) -> DataFrame:
-    """The default accounting configurations of business units and channels."""
-    return spark.createDataFrame(list(vendors.DEFAULT_VENDOR_CONFIG),
-                                 "business_unit int, channel int, entity string")
-
-
 def vendor_payment_terms(spark: SparkSession, base: str) -> DataFrame:
     """Account group, route and terms of each broker for each entity."""
     t = Tables(spark, base)
@@ -27,26 +21,18 @@ def vendor_bank_details(spark: SparkSession, base: str) -> DataFrame:
 
 
 def vendor_records(spark: SparkSession, base: str) -> DataFrame:
-    """Vendor-master records of every broker per accounting configuration."""
+    """Vendor-master records of every request per accounting configuration."""
     t = Tables(spark, base)
-    return vendors.vendor_records(t.brokers, vendor_config(spark), t.classifiers)
+    return vendors.vendor_records(t.brokers, t.vendor_requests, t.vendor_config, t.classifiers)
 
 
 def replace_pending_vendors(spark: SparkSession, base: str) -> DataFrame:
-    """The outbox after newer records supersede pending ones.
-
-    The outbox holds the records of positions created before the newest
-    one; the new batch holds every position's current record.
-    """
-    t = Tables(spark, base)
-    records = vendors.vendor_records(t.brokers, vendor_config(spark), t.classifiers)
-    return vendors.replace_pending_vendors(records, records)
+    """The outbox after each broker's latest request superseded its earlier, unsent ones."""
+    return vendors.replace_pending_vendors(*vendors.latest_requests(vendor_records(spark, base)))
 
 
 def vendor_master_sync(spark: SparkSession, base: str) -> DataFrame:
-    """Vendor records with payment terms and bank details, superseding pending ones."""
+    """The outbox with each broker's bank details."""
     t = Tables(spark, base)
-    records = vendors.vendor_records(t.brokers, vendor_config(spark), t.classifiers)
     banks = vendors.vendor_bank_details(t.brokers, t.classifiers, t.payments).drop("iban")
-    synced = vendors.replace_pending_vendors(records, records)
-    return synced.join(banks, "position_seq", "left")
+    return replace_pending_vendors(spark, base).join(banks, "position_seq", "left")
