@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerledger.llm.storage import stored
 
 
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, with a true diagonal, the first row that links lead to."""
+    label = np.arange(len(linked))
+    while True:
+        least = np.where(linked, label[None, :], len(linked)).min(axis=1, initial=len(linked))
+        least = np.minimum(least, least[least])
+        if (least == label).all():
+            return label
+        label = least
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: (id, component).
 

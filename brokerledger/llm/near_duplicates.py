@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerledger.llm.components import connected_components
+from brokerledger.llm.components import connected_components, first_reached
 from brokerledger.llm.storage import stored
 from brokerledger.llm.words import U64, mixed, shingles_of, words_of
 
@@ -109,13 +109,7 @@ def links_within(runs: list[np.ndarray], side: np.ndarray) -> np.ndarray:
     linked = common >= SIMILARITY * (size[:, None] + size[None, :] - common) - 1e-6
     linked &= (side[:, None] != side[None, :]) | (side == 2)[:, None]
     np.fill_diagonal(linked, True)
-    label = np.arange(len(runs))
-    while True:
-        least = np.where(linked, label[None, :], len(runs)).min(axis=1)
-        least = np.minimum(least, least[least])
-        if (least == label).all():
-            return label
-        label = least
+    return first_reached(linked)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

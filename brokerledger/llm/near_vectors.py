@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerledger.llm.components import connected_components
+from brokerledger.llm.components import connected_components, first_reached
 from brokerledger.llm.storage import stored
 
 COSINE = 0.95
@@ -68,7 +68,7 @@ def _linked(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between each vector of a block and the ``WINDOW`` after it, one per vector that joins others."""
+    """A link from each vector to the first of those that links within ``WINDOW`` places join it to."""
     for block in _by_key(batches, "block"):
         x, place = _unit(block["embedding"]), block["place"].to_numpy()
         order = np.argsort(place)
@@ -76,9 +76,9 @@ def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apart = place[None, :] - place[:, None]
         linked = _linked(x, x) & (np.abs(apart) <= WINDOW)
         np.fill_diagonal(linked, True)
-        least = np.where(linked, ids[None, :], np.iinfo(np.int64).max).min(axis=1)
-        moved = least != ids
-        yield pa.RecordBatch.from_pydict({"a": ids[moved], "b": least[moved]})
+        joined = ids[first_reached(linked)]
+        moved = joined != ids
+        yield pa.RecordBatch.from_pydict({"a": ids[moved], "b": joined[moved]})
 
 
 def _count_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
