@@ -1,8 +1,10 @@
 """Near-duplicate vectors by sorted projection passes.
 
-Each pass sorts all vectors by the signs of their projections on its own random
-directions, most significant first, and compares every vector with a bounded
-window of those next to it.  Links found in any pass are joined to components.
+Each pass splits all vectors again and again along its own random directions,
+each part near its own middle, however unevenly vectors spread.  It sorts them
+by part and compares every vector with a bounded window of those next to it.
+Made pairs at the least cosine tell how many passes are needed; where comparing
+all vectors takes no more copies of them, all are compared.  Links are joined to components.
 A component's members are then compared block by block, which counts all their
 links however many vectors lie close together.
 """
@@ -11,10 +13,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerledger.llm.components import connected_components, first_reached
@@ -24,18 +27,77 @@ COSINE = 0.95
 WINDOW = 256
 BLOCK = 1024
 RECALL = 0.99
-BITS = 63
+SAMPLE = 1 << 15  # vectors on which splits are fitted
+SAMPLE_NUMBERS = 1 << 23  # that they hold at most
+PROBES = 2_000
+FITTED = 32  # sample vectors that a part keeps at least while its own parts are split apart
+FINER = 8  # splits below parts that fit a window
 
 
-def passes_for(n: int) -> int:
-    """Passes after which a pair at the least cosine has met in a window with probability ``RECALL``.
+class Pass(NamedTuple):
+    directions: np.ndarray  # by component and level
+    middles: list[np.ndarray]  # by level: where each part is split
+    fitted: int  # levels below this one share the parts that it has
 
-    A pair meets in a pass if its first log2(n / window) signs agree; one sign
-    does with probability 1 - angle / pi.
+    def keys(self, x: np.ndarray) -> np.ndarray:
+        """Sides of all splits, the first most significant."""
+        along, key = x @ self.directions, np.zeros(len(x), np.int64)
+        for level, middle in enumerate(self.middles):
+            key = key * 2 + (along[:, level] > middle[key >> max(0, level - self.fitted)])
+        return key
+
+
+def fit_pass(sample: np.ndarray, levels: int, seed: int) -> Pass:
+    """Splits along random directions, each part between its 40th and 60th percentile."""
+    rng = np.random.default_rng([41, seed])
+    fitted = min(levels, max(0, int(math.log2(max(1, len(sample)) / FITTED))))
+    directions, middles = rng.standard_normal((sample.shape[1], levels)), []
+    along, part = sample @ directions, np.zeros(len(sample), np.int64)
+    for level in range(levels):
+        parts = 1 << min(level, fitted)
+        order = np.lexsort((along[:, level], part))
+        size = np.bincount(part, minlength=parts)
+        at = np.cumsum(size) - size + (size * rng.uniform(0.4, 0.6, parts)).astype(np.int64)
+        middles.append(np.where(size > 0, along[order[np.minimum(at, len(order) - 1)], level], 0.0))
+        if level < fitted:
+            part = part * 2 + (along[:, level] > middles[-1][part])
+    return Pass(directions, middles, fitted)
+
+
+def _probes(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some vectors of the sample, and for each one at the least cosine in the direction of its nearest neighbour."""
+    x, nearest = sample[:PROBES], []
+    for at in range(0, len(x), 128):
+        cosine = x[at:at + 128] @ sample.T
+        cosine[np.arange(len(cosine)), np.arange(at, at + len(cosine))] = -2
+        nearest.append(cosine.argmax(axis=1))
+    away = sample[np.concatenate(nearest)]
+    away = away - (away * x).sum(axis=1, keepdims=True) * x
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    return x, COSINE * x + math.sqrt(1 - COSINE**2) * away
+
+
+def fit_passes(sample: np.ndarray, n: int) -> list[Pass] | None:
+    """Passes in which a share ``RECALL`` of made pairs meet in a window among ``n`` vectors.
+
+    None if as many copies of the vectors are enough to compare all with one another.
     """
-    signs = max(1.0, math.log2(max(n, 2) / WINDOW))
-    meet = (1 - math.acos(COSINE) / math.pi) ** signs
-    return max(2, math.ceil(math.log(1 - RECALL) / math.log(1 - meet)))
+    passes: list[Pass] = []
+    levels = FINER + max(0, math.ceil(math.log2(n / WINDOW)))
+    (x, y), apart = _probes(sample), np.ones(min(PROBES, len(sample)), bool)
+    while apart.mean() > 1 - RECALL:
+        if len(passes) + 1 >= n / BLOCK:
+            return None
+        passes.append(fit_pass(sample, levels, len(passes)))
+        ends, of_x, of_y = passes[-1].keys(sample), passes[-1].keys(x[apart]), passes[-1].keys(y[apart])
+        met = np.zeros(len(of_x), bool)
+        for level in range(levels + 1):
+            # Parts too small for the sample to tell their size count as halves of the last one that isn't.
+            known = min(level, passes[-1].fitted)
+            sizes = np.bincount(ends >> (levels - known), minlength=1 << known) * (n / len(sample) / 2 ** (level - known))
+            met |= (of_x >> (levels - level) == of_y >> (levels - level)) & (sizes[of_x >> (levels - known)] <= WINDOW)
+        apart[np.flatnonzero(apart)[met]] = False
+    return passes
 
 
 def _unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -47,18 +109,16 @@ def _unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _project(passes: int) -> Callable:
+def _project(passes: list[Pass]) -> Callable:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each vector and pass, with the pass's sort key."""
         for batch in batches:
             if not batch.num_rows:
                 continue
             x = _unit(batch["embedding"])
-            for p in range(passes):
-                signs = x @ np.random.default_rng([41, p]).standard_normal((x.shape[1], BITS)) > 0
-                key = (signs * (np.int64(1) << np.arange(BITS - 1, -1, -1, dtype=np.int64))).sum(axis=1)
+            for p, splits in enumerate(passes):
                 yield pa.RecordBatch.from_pydict({"vec_id": batch["vec_id"], "pass": pa.array([p] * len(x), pa.int32()),
-                                                  "key": key, "embedding": batch["embedding"]})
+                                                  "key": splits.keys(x), "embedding": batch["embedding"]})
 
     return keys
 
@@ -81,6 +141,16 @@ def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"a": ids[moved], "b": joined[moved]})
 
 
+def _link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A link from each vector to the first of those that links within a tile join it to."""
+    for tile in _by_key(batches, "tile"):
+        x, ids = _unit(tile["embedding"]), tile["vec_id"].to_numpy()
+        linked = _linked(x, x)
+        np.fill_diagonal(linked, True)
+        joined = ids[first_reached(linked)]
+        yield pa.RecordBatch.from_pydict({"a": ids[joined != ids], "b": joined[joined != ids]})
+
+
 def _count_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of each vector within a tile of its component."""
     for tile in _by_key(batches, "tile"):
@@ -138,12 +208,46 @@ def vector_links(embeddings: DataFrame) -> DataFrame:
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
+def _tiled(vectors: DataFrame, group: Column, tiles: Column) -> DataFrame:
+    """A row of ``vectors`` for each tile that compares it: every two of a group's ``tiles`` parts meet in one."""
+    own, other = F.pmod(F.xxhash64("vec_id"), tiles).cast("int"), F.col("other")
+    return (vectors.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+            .withColumn("tile", F.xxhash64(group, F.least("own", other), F.greatest("own", other)))
+            .withColumn("side", F.when(F.col("own") == other, 2).otherwise((F.col("own") > other).cast("int"))))
+
+
 def _linked_components(ones: DataFrame) -> DataFrame:
     """(first, found, component) of the distinct vectors that have a link; all vectors have one length."""
     vectors = ones.select(F.col("first").alias("vec_id"), "embedding")
+    n, length = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    passes = fit_passes(_sample(vectors, n, length), n) if n > BLOCK else None
+    if passes is None:
+        links = (_tiled(vectors, F.lit(0), F.lit(math.ceil(n / BLOCK))).select("tile", "vec_id", "embedding")
+                 .repartition("tile").sortWithinPartitions("tile").mapInArrow(_link_tiles, "a long, b long"))
+    else:
+        links = _window_links(vectors, passes)
+    component = stored(connected_components(links), "components")
+    members = component.join(ones, component["id"] == ones["first"]).withColumnRenamed("id", "vec_id")
+    tiles = component.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("tiles"))
+    counted = (_tiled(members.join(tiles, "component"), F.col("component"), F.col("tiles"))
+               .select("tile", "vec_id", "side", "copies", "embedding")
+               .repartition("tile").sortWithinPartitions("tile").mapInArrow(_count_tiles, "vec_id long, n_links long")
+               .groupBy("vec_id").agg(F.sum("n_links").alias("found")))
+    return counted.join(component, counted["vec_id"] == component["id"]).select(F.col("vec_id").alias("first"), "found", "component")
+
+
+def _sample(vectors: DataFrame, n: int, length: int) -> np.ndarray:
+    """Some of ``n`` vectors in random order, about ``SAMPLE_NUMBERS`` numbers at most."""
+    share = min(1.0, min(SAMPLE, max(FITTED, SAMPLE_NUMBERS // length)) / n)
+    drawn = vectors.filter(F.pmod(F.xxhash64("vec_id", F.lit(41)), F.lit(1 << 40)) < int(share * (1 << 40)))
+    return _unit(drawn.orderBy(F.xxhash64("vec_id")).select("embedding").toArrow()["embedding"])
+
+
+def _window_links(vectors: DataFrame, passes: list[Pass]) -> DataFrame:
+    """Links (a, b) between vectors that meet in a window of any pass."""
     kind = vectors.schema["embedding"].dataType.simpleString()
     in_order = stored(
-        vectors.mapInArrow(_project(passes_for(vectors.count())), f"vec_id long, pass int, key long, embedding {kind}")
+        vectors.mapInArrow(_project(passes), f"vec_id long, pass int, key long, embedding {kind}")
         .repartitionByRange("pass", "key", "vec_id").sortWithinPartitions("pass", "key", "vec_id")
         .withColumn("at", F.monotonically_increasing_id()), "projections")
     # Partition number and row within the partition make up ``at``; offsets of the partitions give places without gaps.
@@ -153,24 +257,10 @@ def _linked_components(ones: DataFrame) -> DataFrame:
     for p, n in sizes:
         offsets.append((p, total))
         total += n
-    if not offsets:
-        return ones.limit(0).select("first", F.lit(0).cast("long").alias("found"), F.col("first").alias("component"))
-    starts = ones.sparkSession.createDataFrame(offsets, "part int, start long")  # one row for each task
+    starts = vectors.sparkSession.createDataFrame(offsets, "part int, start long")  # one row for each task
     placed = in_order.withColumn("part", part.cast("int")).join(F.broadcast(starts), "part").withColumn("place", F.col("start") + row)
     block = F.floor(F.col("place") / BLOCK)
     # The first vectors of a block are also the last ones that the block before looks at.
     before = F.when((F.col("place") % BLOCK < WINDOW) & (block > 0), F.array(block, block - 1)).otherwise(F.array(block))
-    links = (placed.select("vec_id", "embedding", "place", F.explode(before).alias("block"))
-             .repartition("block").sortWithinPartitions("block").mapInArrow(_link_blocks, "a long, b long"))
-    component = stored(connected_components(links), "components")
-    members = component.join(ones, component["id"] == ones["first"])
-    tiles = component.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("tiles"))
-    own = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    counted = (members.join(tiles, "component").withColumn("own", own)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-               .select(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), F.col("id").alias("vec_id"),
-                       F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
-                       "copies", "embedding")
-               .repartition("tile").sortWithinPartitions("tile").mapInArrow(_count_tiles, "vec_id long, n_links long")
-               .groupBy("vec_id").agg(F.sum("n_links").alias("found")))
-    return counted.join(component, counted["vec_id"] == component["id"]).select(F.col("vec_id").alias("first"), "found", "component")
+    return (placed.select("vec_id", "embedding", "place", F.explode(before).alias("block"))
+            .repartition("block").sortWithinPartitions("block").mapInArrow(_link_blocks, "a long, b long"))
