@@ -4,7 +4,9 @@ ProbMinHash gives each text a signature: every run of words is a Poisson
 process of arrivals whose rate is the run's weight, and each register keeps the
 run that arrived there first.  A run stops as soon as its next arrival is later
 than all registers.  Texts that agree in a whole band of registers are
-compared run by run, so a reported link is always a true one.
+compared run by run, so a reported link is always a true one.  That comparison
+takes each run once, so texts that repeat runs have bands of a second signature
+too, in which every run weighs the same.
 """
 
 from __future__ import annotations
@@ -56,9 +58,27 @@ def signatures(runs: np.ndarray, weight: np.ndarray, first: np.ndarray) -> np.nd
     return winner.reshape(n_texts, REGISTERS)
 
 
+def _bands(runs: np.ndarray, weight: np.ndarray, first: np.ndarray) -> np.ndarray:
+    fold = np.multiply.accumulate(np.full(ROWS, 0x9E3779B97F4A7C15, U64))
+    rows = signatures(runs, weight, first).reshape(-1, BANDS, ROWS)
+    return mixed((rows * fold).sum(axis=2, dtype=U64) + np.arange(BANDS, dtype=U64)).view(np.int64)
+
+
+def _all_bands(runs: np.ndarray, times: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    """Bands of each text by how often its runs occur and, if any occurs again, by its set of runs; null without runs."""
+    size = np.diff(first)
+    text = np.repeat(np.arange(len(size)), size)
+    repeats = np.bincount(text[times > 1], minlength=len(size)) > 0
+    offsets = np.concatenate([[0], np.cumsum(BANDS * (1 + repeats))])
+    bands, place = np.empty(offsets[-1], np.int64), offsets[:-1, None] + np.arange(BANDS)
+    bands[place] = _bands(runs, 1 + np.log2(times), first)
+    again = runs[repeats[text]]
+    bands[place[repeats] + BANDS] = _bands(again, np.ones(len(again)), np.concatenate([[0], np.cumsum(size[repeats])]))
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(bands), mask=pa.array(size == 0))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Text key, bands and distinct runs (32 bits each) of every text; no bands for a text without words."""
-    fold = np.multiply.accumulate(np.full(ROWS, 0x9E3779B97F4A7C15, U64))
     for batch in (b.slice(at, 512) for b in batches for at in range(0, b.num_rows, 512)):
         words = words_of(batch["text"])
         place = mixed(np.arange(len(words.hash), dtype=U64) - np.repeat(words.first[:-1], np.diff(words.first)).astype(U64))
@@ -71,12 +91,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.flatnonzero(new)
         times = np.diff(np.append(at, len(shingles)))
         distinct, first = shingles[at], np.searchsorted(at, first)
-        rows = signatures(distinct, 1 + np.log2(times), first).reshape(-1, BANDS, ROWS)
-        bands = mixed((rows * fold).sum(axis=2, dtype=U64) + np.arange(BANDS, dtype=U64)).view(np.int64)
-        offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * BANDS
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"], "key_a": keys[0], "key_b": keys[1],
-            "bands": pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel()), mask=pa.array(np.diff(first) == 0)),
+            "bands": _all_bands(distinct, times, first),
             "runs": pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array((distinct >> U64(32)).astype(np.uint32).view(np.int32)))})
 
 
@@ -154,7 +171,7 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     ones = texts.filter("doc_id = first").select("doc_id").distinct()
 
     entries = (worded.select("doc_id", "bands").join(ones, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-               .select("doc_id", F.explode("bands").alias("band")))
+               .select("doc_id", F.explode(F.array_distinct("bands")).alias("band")))
     # Bands that hold the same texts need one comparison.
     bands = (entries.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"), F.min("doc_id").alias("least"))
              .filter("n > 1").groupBy("n", "members", "least").agg(F.min("band").alias("band")))
