@@ -200,6 +200,13 @@ def _grouped(sketch: DataFrame, texts: DataFrame, placed: DataFrame) -> DataFram
 
 
 def without_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents with one of each group of near-duplicates; rows without a doc_id stay."""
-    gone = duplicate_groups(documents).filter("NOT kept").select("doc_id")
-    return documents.join(gone, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in documents.columns))
+    """The rows with one of each group of near-duplicates: that with the smallest doc_id.
+
+    Rows count each by itself, also those that share a doc_id or have none.
+    """
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = stored(duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "group_id"), "groups")
+    kept = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("group_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")).alias("first")).select("first._row"))
+    gone = groups.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(gone, "_row", "left_anti").select(*(F.col(f"`{c}`") for c in documents.columns))
