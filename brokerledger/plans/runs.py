@@ -268,10 +268,14 @@ def bulk_delivery_run(spark: SparkSession, base: str, out: str | None = None) ->
     return new
 
 
+PUBLISHED_KEY = ("batchname", "cod_operacion", "num_recibo", "num_mvto", "state", "position_name")
+
+
 def receipt_staging_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Stage the receipt history as orders and assigned transactions, and publish each file once.
+    """Stage the receipt history as orders and assigned transactions, and publish each transaction once per broker.
 
-    Returns every staged row.  Files published before aren't published again.
+    Returns every staged row.  A transaction that gets its broker after others
+    of its file were published is published by the next run.
     """
     out = _output_folder(spark, out)
     t = Tables(spark, base)
@@ -283,8 +287,10 @@ def receipt_staging_run(spark: SparkSession, base: str, out: str | None = None)
     io.overwrite(staged.where(missing).groupBy("batchname", "status").agg(F.count(F.lit(1)).alias("rows")),
                  _path(out, "receipts_without_broker"))
     published_path = _path(out, "published_transactions")
-    published = io.read_or_empty(spark, published_path, staged.schema).select("batchname").distinct()
-    pending = staged.where(F.col("status") == receipts.ASSIGNED).join(published, "batchname", "left_anti")
+    published = io.read_or_empty(spark, published_path, staged.schema).select(
+        *[F.col(c).alias(f"_{c}") for c in PUBLISHED_KEY]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PUBLISHED_KEY]
+    pending = staged.where(F.col("status") == receipts.ASSIGNED).join(published, same, "left_anti")
     io.append(_materialise_to(spark, pending.select(*staged.columns), out, "published"), published_path)
     return staged
 

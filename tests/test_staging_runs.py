@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from brokerledger.operators import deliveries, ingest, ingest_sql, receipts_sql
+from brokerledger.operators import deliveries, ingest, ingest_sql, receipts, receipts_sql
 from brokerledger.plans import runs
 from tests.conftest import assert_same_rows, duck_over
 
@@ -53,6 +53,21 @@ def test_second_staging_run_publishes_nothing(spark, sf_dir):
     assert spark.read.parquet(f"{out}/published_transactions").count() == published
 
 
+def test_transactions_that_get_a_broker_later_are_published(spark, sf_dir):
+    base, out = scratch(), scratch()
+    for table in ("receipt_moves", "classifiers"):
+        spark.read.parquet(f"{sf_dir}/{table}.parquet").write.parquet(f"{base}/{table}.parquet")
+    book = spark.read.parquet(f"{sf_dir}/portfolio.parquet")
+    book.where(F.pmod(F.xxhash64("policy_no"), F.lit(2)) == 0).write.parquet(f"{base}/portfolio.parquet")
+    runs.receipt_staging_run(spark, base, out)
+    before = spark.read.parquet(f"{out}/published_transactions").count()
+    book.write.mode("overwrite").parquet(f"{base}/portfolio.parquet")
+    assigned = runs.receipt_staging_run(spark, base, out).where(F.col("status") == receipts.ASSIGNED)
+    published = spark.read.parquet(f"{out}/published_transactions")
+    assert 0 < before < published.count()
+    assert published.exceptAll(assigned).count() == assigned.exceptAll(published).count() == 0
+
+
 def delivery(day, *lines):
     """Made-up lines of one delivery of the file A, given as (policy, client, due date, premium)."""
     return [(policy, client, "VIGOR", "X", "2024-01-01", due, "2024-01-01", "T", "2024-01-01", premium, "BAJO", "B",
