@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerledger.llm import (chat, decontamination, language_id, language_model, mixing, near_duplicates, near_vectors,
-                              secret_scan, sharding, toxicity)
+from brokerledger.llm import (chat, decontamination, exact_copies, language_id, language_model, mixing, near_duplicates, near_vectors,
+                              secret_scan, sharding, source_divergence, token_alignment, toxicity)
 from brokerledger.sources.tables import read_table
 
 
@@ -58,3 +58,18 @@ def vector_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of each document, learned from three quarters of the labels."""
     return toxicity.toxicity_listing(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), held_out=_fold(4, 2))
+
+
+def text_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of equal texts of each document."""
+    return exact_copies.copy_groups(read_table(spark, sf_dir, "documents"))
+
+
+def source_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each source."""
+    return source_divergence.source_divergence(read_table(spark, sf_dir, "documents"))
+
+
+def token_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in each document."""
+    return token_alignment.alignment_listing(read_table(spark, sf_dir, "documents"))
