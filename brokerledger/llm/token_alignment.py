@@ -28,8 +28,8 @@ BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_SPACE = re.compile(r"\s{5000}")
 COMMON_PAIRS = 1 << 20  # at most so many pairs hold more than one in COMMON_PAIRS of all links
-REMEMBERED_IDS = 4_000_000
-SLICE_BYTES = 1 << 20
+REMEMBERED_IDS = 1_000_000
+SLICE_BYTES = 1 << 19
 
 
 class Encoder(NamedTuple):
