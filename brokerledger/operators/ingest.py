@@ -111,14 +111,14 @@ def check_receipts(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", receipt_rejection())
 
 
-def type_receipts(accepted: DataFrame) -> DataFrame:
-    """Typed history columns of accepted receipt lines (text fields pass through)."""
+def type_receipts(accepted: DataFrame, *others: str) -> DataFrame:
+    """Typed history columns of accepted receipt lines (text fields and ``others`` pass through)."""
     typed = {c: ymd_date(c) for c in RECEIPT_DATES}
     for c in RECEIPT_AMOUNTS:
         typed[c] = _cleaned(c).try_cast("decimal(18,3)")
     typed["tipo_cambio"] = _cleaned("tipo_cambio").try_cast("decimal(11,6)")
-    return accepted.select(*[typed[c].alias(c) if c in typed else F.col(c)
-                             for c in RECEIPT_HISTORY_COLUMNS])
+    return accepted.select(*others, *[typed[c].alias(c) if c in typed else F.col(c)
+                                      for c in RECEIPT_HISTORY_COLUMNS])
 
 
 # Every field the rules read or the history keeps.

@@ -25,28 +25,6 @@ def _output_folder(spark: SparkSession, out: str | None) -> str:
     return out or _path(checkpoint_dir(spark), f"run-{uuid.uuid4().hex}")
 
 
-def receipt_load_run(spark: SparkSession, base: str, out: str, revision: int = 1) -> dict[str, str]:
-    """Load every receipt file: quarantine, registry, history and staged transactions.
-
-    Outputs are partitioned by file, and each is overwritten file by file, so
-    replaying a file first removes its earlier rows in every target.
-    """
-    t = Tables(spark, base)
-    stamp = F.current_timestamp().cast("timestamp_ntz")
-    quarantine = ingest.rejected_receipts(t.receipt_moves).withColumn("loaded_at", stamp)
-    history = ingest.receipt_history(t.receipt_moves)
-    events = receipts.classify_receipt_events(history)
-    status = (F.when((F.col("tipo_mvto") == "13") & (F.col("situacion_recibo") == "12"), F.lit("PTE_EMIS"))
-              .otherwise(F.lit("ENV_ORDER")))
-    registry = ingest.batch_audit(t.receipt_moves, t.portfolio, revision)
-    paths = {name: _path(out, name) for name in ("quarantine", "history", "transactions", "registry")}
-    io.replace_partitions(quarantine, paths["quarantine"], "batchname")
-    io.replace_partitions(history.withColumn("status", status), paths["history"], "batchname")
-    io.replace_partitions(events, paths["transactions"], "batchname")
-    io.replace_partitions(registry, paths["registry"], "batchname")
-    return paths
-
-
 SENT_LOG_SCHEMA = ("credit_seq bigint, period_seq bigint, order_id string, line_number bigint, "
                    "sub_line_number bigint, status string, sent_at timestamp_ntz")
 

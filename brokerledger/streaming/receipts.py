@@ -1,61 +1,35 @@
 """Receipt files loaded continuously as they land.
 
-Each landed receipt file arrives as one Parquet file under the landing
-folder.  A Structured Streaming query picks new files up, and every
-micro-batch checks its lines, stores the accepted distinct lines of each file
-(overwriting that file's partition, so a re-sent file replaces its rows and
-a retried micro-batch rewrites the same data), quarantines the rejects and
-registers the file.  The receipt history is the accepted lines with
-de-duplication against earlier files applied, which depends only on which
-files have arrived, not on their order or on how micro-batches were cut.
-Progress lives in the query's checkpoint, so a stopped query resumes after
-the last committed micro-batch.
+A Structured Streaming query picks up new Parquet files of landed lines and
+loads every micro-batch as deliveries (``plans.receipt_loads``): a file is
+judged against the history that earlier micro-batches left and, within one,
+against the files before it by name.  A file that lands again under a new path
+replaces what it loaded before.  A landed file must hold all lines of one
+delivery.  Progress lives in the query's checkpoint; each micro-batch is
+registered under its number, so one that is retried after a stop isn't loaded twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brokerledger import io
-from brokerledger.operators import ingest
-
-
-def _accepted_lines(lines: DataFrame) -> DataFrame:
-    distinct = lines.select(*ingest.RECEIPT_CONTENT).distinct()
-    return ingest.type_receipts(distinct.where(ingest.receipt_rejection().isNull()))
-
-
-def process_files(batch: DataFrame, out: str, revision: int = 1) -> None:
-    """Store one micro-batch of landed receipt lines (whole files only)."""
-    io.replace_partitions(_accepted_lines(batch), f"{out}/accepted", "batchname")
-    io.replace_partitions(ingest.rejected_receipts(batch), f"{out}/quarantine", "batchname")
-    registry = (batch.groupBy("batchname")
-                .agg(F.count(F.lit(1)).alias("lines"),
-                     F.count_if(ingest.receipt_rejection().isNotNull()).alias("rejected"))
-                .withColumn("revision", F.lit(revision))
-                .withColumn("status", F.lit("SUCCESS")))
-    io.replace_partitions(registry, f"{out}/registry", "batchname")
+from brokerledger.plans import receipt_loads
 
 
 def start_receipt_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                         schema, files_per_batch: int = 50,
+                         schema, files_per_batch: int = 1000,
                          available_now: bool = True) -> StreamingQuery:
     """Start loading receipt files from ``landing`` into ``out``.
 
     ``available_now`` processes what has landed and stops (a scheduled run);
     otherwise the query keeps polling for new files.
     """
+    def load(batch: DataFrame, epoch: int) -> None:
+        receipt_loads.load_deliveries(batch.sparkSession, batch, out, load=f"{checkpoint}#{epoch}")
+
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
-    writer = (stream.writeStream.foreachBatch(lambda df, _epoch: process_files(df, out))
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-def receipt_history_of(spark: SparkSession, out: str) -> DataFrame:
-    """The receipt history of every file loaded so far."""
-    accepted = spark.read.parquet(f"{out}/accepted")
-    return ingest.new_receipt_movements(accepted.select(*ingest.RECEIPT_HISTORY_COLUMNS))

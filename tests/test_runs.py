@@ -58,18 +58,6 @@ def test_snapshot_taken_twice_leaves_one_copy(spark, sf_dir):
     assert expired.count() == 0
 
 
-def test_receipt_load_replay_is_idempotent(spark, sf_dir):
-    out = scratch()
-    paths = runs.receipt_load_run(spark, sf_dir, out)
-    counts = {k: spark.read.parquet(v).count() for k, v in paths.items()}
-    runs.receipt_load_run(spark, sf_dir, out, revision=2)
-    assert {k: spark.read.parquet(v).count() for k, v in paths.items()} == counts
-    raw = spark.read.parquet(f"{sf_dir}/receipt_moves.parquet").count()
-    registry = spark.read.parquet(paths["registry"]).agg(F.sum("lines"), F.sum("rejected")).first()
-    assert registry[0] == raw
-    assert registry[1] == counts["quarantine"]
-
-
 def test_service_load_replays_and_requests_calculation(spark, sf_dir):
     out = scratch()
     paths = runs.service_load_run(spark, sf_dir, out)
