@@ -25,32 +25,52 @@ def _output_folder(spark: SparkSession, out: str | None) -> str:
     return out or _path(checkpoint_dir(spark), f"run-{uuid.uuid4().hex}")
 
 
-SENT_LOG_SCHEMA = ("credit_seq bigint, period_seq bigint, order_id string, line_number bigint, "
-                   "sub_line_number bigint, status string, sent_at timestamp_ntz")
+ACCOUNTING_FILES_SCHEMA = "file string, period_seq bigint, folder string, status string, at timestamp_ntz"
+PENDING, SENT = "PENDIENTE", "ENVIADO"
 
 
-def accounting_export_run(spark: SparkSession, base: str, out: str,
-                          period_seq: int = RUN_PERIOD_SEQ) -> DataFrame:
-    """Export the period's unsent accounting entries and record them as sent.
+def accounting_export_run(spark: SparkSession, base: str, out: str | None = None,
+                          period_seq: int | None = RUN_PERIOD_SEQ) -> DataFrame:
+    """Export the unsent accounting entries of a period, or of every period, one file per period; returns them.
 
-    Entries already in the sent log are skipped, so a rerun exports nothing
-    twice.  Returns the exported entries.
+    Entries are stored first and their file is registered as pending, which
+    also gives it its name; then it is written and registered as sent.  A run
+    first finishes files that an earlier one left pending, so a stop at any
+    point neither loses an entry nor sends it twice.
     """
+    out = _output_folder(spark, out)
     t = Tables(spark, base)
-    log_path = _path(out, "accounting_sent")
-    sent = io.read_or_empty(spark, log_path, SENT_LOG_SCHEMA)
-    # Stored before the log changes, since the log decides which entries are new.
-    entries = _materialise_to(spark, exports.accounting_entries(
-        t.credits, t.txns, t.brokers, t.classifiers, period_seq, sent=sent.where(F.col("status") == "ENVIADO")), out, "accounting")
-    if entries.isEmpty():
-        return entries
-    stamp = dt.datetime.now()
-    name = f"{exports.ACCOUNTING_FILE_PREFIX}{stamp:%Y%m%d%H%M%S}_{exports.ACCOUNTING_FILE_ENTITY}.csv"
-    io.write_csv(entries, _path(out, "exports"), name)
-    io.append(entries.select("credit_seq", "period_seq", "order_id", "line_number", "sub_line_number",
-                             F.lit("ENVIADO").alias("status"),
-                             F.lit(stamp).cast("timestamp_ntz").alias("sent_at")), log_path)
-    return entries
+    registry_path, log = _path(out, "accounting_files"), _path(out, "accounting_sent")
+    registry = io.read_or_empty(spark, registry_path, ACCOUNTING_FILES_SCHEMA)
+    folders = [r["folder"] for r in registry.select("folder").distinct().collect()]  # one per file
+    sent = spark.read.parquet(*folders) if folders else None
+    found = _materialise_to(spark, exports.accounting_entries(t.credits, t.txns, t.brokers, t.classifiers, period_seq, sent=sent), out, "accounting")
+    stamp = dt.datetime.now().replace(microsecond=0)
+    names = {r["file"] for r in registry.select("file").distinct().collect()}
+    for period in [r["period_seq"] for r in found.select("period_seq").distinct().orderBy("period_seq").collect()]:
+        while (name := f"{exports.ACCOUNTING_FILE_PREFIX}{stamp:%Y%m%d_%H%M%S}_{exports.ACCOUNTING_FILE_ENTITY}.csv") in names:
+            stamp += dt.timedelta(seconds=1)  # names are told apart by their second
+        names.add(name)
+        folder = _path(log, f"file={name}")
+        found.where(F.col("period_seq") == period).write.mode("overwrite").parquet(folder)
+        _register_accounting_file(spark, registry_path, name, period, folder, PENDING)
+    _send_pending_files(spark, out)
+    return found
+
+
+def _register_accounting_file(spark: SparkSession, path: str, *row) -> None:
+    io.append(spark.createDataFrame([(*row, dt.datetime.now())], ACCOUNTING_FILES_SCHEMA).coalesce(1), path)
+
+
+def _send_pending_files(spark: SparkSession, out: str) -> None:
+    """Write the files that are registered but not sent; one that is there already only lacks its mark."""
+    path, folder = _path(out, "accounting_files"), _path(out, "exports")
+    waiting = (io.read_or_empty(spark, path, ACCOUNTING_FILES_SCHEMA).groupBy("file", "period_seq", "folder")
+               .agg(F.max((F.col("status") == SENT).cast("int")).alias("sent")).where("sent = 0").orderBy("file").collect())
+    for r in waiting:
+        if not io.exists(spark, _path(folder, r["file"])):
+            io.write_file(exports.accounting_lines(spark.read.parquet(r["folder"])), folder, r["file"])
+        _register_accounting_file(spark, path, r["file"], r["period_seq"], r["folder"], SENT)
 
 
 def commission_feed_run(spark: SparkSession, base: str, out: str,
@@ -64,7 +84,7 @@ def commission_feed_run(spark: SparkSession, base: str, out: str,
                                  (F.col("item_id") == str(period_seq)))
              .select(F.date_format("start_date", "yyyyMM")).first())
     name = exports.FEED_FILE_PREFIX + (month[0] if month else str(period_seq))
-    return io.write_lines(lines, _path(out, "feeds"), name)
+    return io.write_file(lines, _path(out, "feeds"), name)
 
 
 INVOICE_SCHEMA = ("payment_seq bigint, position_name string, entity string, status string, invoice_no string, "
