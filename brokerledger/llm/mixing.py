@@ -8,6 +8,8 @@ word totals of key ranges, so a source of any size is spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,36 +54,38 @@ def source_targets(totals: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_e
 
 
 def mix_cuts(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs: int = MOST_EPOCHS) -> DataFrame:
-    """One row per source: full ``epochs`` and the key up to which one more copy is taken.
+    """One row per source: full ``epochs`` and the place up to which one more copy is taken.
 
-    ``sized`` has source, size, doc_id and the random key.  Documents before
-    (cut_key, cut_doc) are taken once more; the document at the cut gives
-    ``cut_words`` of its words.  Only documents of the key range holding the cut
-    are put in order.
+    ``sized`` has source, size, the random key and the row's number, which
+    orders rows with one key.  Rows before (cut.key, cut.row) are taken once
+    more; the row at the cut gives ``cut.words`` of its words.  The cut is
+    narrowed down by totals: first to a range of keys, then to the rows of one
+    key in one partition, and only those are put in order.
     """
-    same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
-    span = F.shiftrightunsigned("key", 64 - KEY_RANGES_BITS)
-    in_order = F.shiftrightunsigned("key", 1)
-    ranges = sized.groupBy("source", span.alias("span")).agg(F.sum("size").alias("words"))
-    totals = ranges.groupBy("source").agg(F.sum("words").alias("source_size"))
+    same = lambda a, b, *others: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source")) & reduce(
+        lambda x, c: x & (F.col(f"{a}.{c}") == F.col(f"{b}.{c}")), others, F.lit(True))
+    placed = sized.select("source", "size", "row", F.shiftrightunsigned("key", 64 - KEY_RANGES_BITS).alias("span"),
+                          F.shiftrightunsigned("key", 1).alias("key"), F.shiftright("row", 33).alias("part"))
+    spans = placed.groupBy("source", "span").agg(F.sum("size").alias("words"))
+    totals = spans.groupBy("source").agg(F.sum("words").alias("source_size"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("budget") / F.col("source_size"))).otherwise(0)
     budgets = (source_targets(totals, weights, most_epochs)
                .withColumn("budget", F.round("target").cast("long"))
                .withColumn("epochs", whole.cast("long"))
                .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("source_size")))
-    before = F.coalesce(F.sum("words").over(Window.partitionBy("r.source").orderBy("span")
-                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    at = (ranges.alias("r").join(budgets.alias("b"), same("r", "b"))
-          .select("r.source", "span", "words", "rest", before.alias("before"))
-          .filter((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words")))
-          .filter("rest > 0"))
-    running = Window.partitionBy("d.source").orderBy(in_order, "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    cut = (sized.withColumn("span", span).alias("d")
-           .join(at.alias("a"), same("d", "a") & (F.col("d.span") == F.col("a.span")))
-           .withColumn("upto", F.col("before") + F.coalesce(F.sum("size").over(running), F.lit(0)))
-           .filter((F.col("upto") <= F.col("rest")) & (F.col("rest") < F.col("upto") + F.col("size")))
-           .groupBy("d.source").agg(F.min(F.struct(in_order.alias("key"), "doc_id", (F.col("rest") - F.col("upto")).alias("words"),
-                                                   "size")).alias("cut")))
+
+    def holding_the_cut(groups: DataFrame, *order: str) -> DataFrame:
+        """The group of each source in which its ``rest`` runs out, with what is left of it there."""
+        earlier = Window.partitionBy("source").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        left = F.col("rest") - F.coalesce(F.sum("words").over(earlier), F.lit(0))
+        return groups.withColumn("left", left).filter("left > 0 AND left <= words").drop("rest").withColumnRenamed("left", "rest")
+
+    span = holding_the_cut(spans.alias("g").join(budgets.alias("b"), same("g", "b")).select("g.*", "rest"), "span")
+    groups = (placed.alias("g").join(span.alias("b"), same("g", "b", "span")).groupBy("g.source", "key", "part", "rest")
+              .agg(F.sum("size").alias("words")))
+    group = holding_the_cut(groups, "key", "part")
+    rows = placed.alias("g").join(group.alias("b"), same("g", "b", "key", "part")).select("g.source", "g.key", "row", F.col("size").alias("words"), "rest")
+    cut = holding_the_cut(rows, "row").select("source", F.struct("key", "row", F.col("rest").alias("words"), F.col("words").alias("size")).alias("cut"))
     return (budgets.alias("b").join(cut.alias("c"), same("b", "c"), "left")
             .select("b.source", "source_size", "target", "epochs", "cut"))
 
@@ -94,8 +98,19 @@ def _cuts_of(documents: DataFrame, weights: tuple[int, ...], seed: int) -> tuple
 
 
 def _sized(documents: DataFrame, seed: int) -> DataFrame:
-    return documents.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                            F.xxhash64("doc_id", F.lit(seed)).alias("key"))
+    return documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), *_place(seed))
+
+
+def _place(seed: int) -> tuple[Column, Column]:
+    """A row's random key, equal only for rows equal in doc_id and text, and its number."""
+    return F.xxhash64("doc_id", "text", F.lit(seed)).alias("key"), F.monotonically_increasing_id().alias("row")
+
+
+def _before_cut(otherwise: Column, once: Column) -> Column:
+    """``once`` for rows before their source's cut, ``otherwise`` at it, else 0."""
+    mine = F.struct(F.shiftrightunsigned("key", 1).alias("key"), "row")
+    last = F.struct(F.col("cut.key"), F.col("cut.row"))
+    return F.when(F.col("cut").isNull(), 0).when(mine < last, once).when(mine == last, otherwise).otherwise(0)
 
 
 def mix_listing(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 7) -> DataFrame:
@@ -103,13 +118,11 @@ def mix_listing(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed:
 
     Each source's words add up to its target, rounded; the last document taken
     gives only the words still missing.  Null texts and texts without words
-    have size 0 and give none.  Repeated rows with one doc_id share a key: at
-    the cut each gives the same words.  An empty table gives no rows.
+    have size 0 and give none.  Rows count each by itself, also those that
+    share a doc_id or have none.  An empty table gives no rows.
     """
     sized, cuts = _cuts_of(documents, weights, seed)
-    mine = F.struct(F.shiftrightunsigned("key", 1).alias("key"), "doc_id")
-    last = F.struct(F.col("cut.key"), F.col("cut.doc_id"))
-    more = F.when(F.col("cut").isNull(), 0).when(mine < last, F.col("size")).when(mine == last, F.col("cut.words")).otherwise(0)
+    more = _before_cut(F.col("cut.words"), F.col("size"))
     return (sized.alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
             .select("doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + more).cast("long").alias("taken"),
                     "d.source"))
@@ -118,19 +131,16 @@ def mix_listing(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed:
 def mix_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 7) -> DataFrame:
     """The mixed corpus: whole documents, repeated as often as the mix takes them.
 
-    Columns stay as they are.  The document at a source's cut is taken when at
-    least half of it fits the budget.  Documents without words, which cost
-    nothing, are taken once.
+    Columns stay as they are, whatever their names.  The document at a source's
+    cut is taken when at least half of it fits the budget.  Documents without
+    words, which cost nothing, are taken once.
     """
-    columns = documents.columns
     _, cuts = _cuts_of(documents, weights, seed)
-    mine = F.struct(F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1).alias("key"), "doc_id")
-    last = F.struct(F.col("cut.key"), F.col("cut.doc_id"))
-    more = F.when(F.col("cut").isNull(), False).when(mine < last, True).otherwise(
-        (mine == last) & (2 * F.col("cut.words") >= F.col("cut.size")))
-    empty = F.coalesce(F.length(F.btrim("text", F.lit(SPACES))), F.lit(0)) == 0
-    copies = F.when(empty, 1).otherwise(F.col("epochs") + F.coalesce(more, F.lit(False)).cast("int")).cast("int")
-    return (documents.alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
-            .withColumn("_copies", copies).filter("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*(F.col(f"d.`{c}`") for c in columns)))
+    more = _before_cut((2 * F.col("cut.words") >= F.col("cut.size")).cast("int"), F.lit(1))
+    empty = F.coalesce(F.length(F.btrim("document.text", F.lit(SPACES))), F.lit(0)) == 0
+    copies = F.when(empty, 1).otherwise(F.col("epochs") + more).cast("int")
+    return (documents.select(F.struct("*").alias("document"), *_place(seed)).alias("d")
+            .join(cuts.alias("c"), F.col("d.document.source").eqNullSafe(F.col("c.source")))
+            .withColumn("copies", copies).filter("copies > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("document.*"))

@@ -18,13 +18,13 @@ NUMBERING_RANGES_BITS = 12
 
 
 def with_row_numbers(df: DataFrame, key: str, ties: list[Column], name: str = "row_number") -> DataFrame:
-    """Number all rows 0..n-1 in the order of a hash of ``key``, then ``key``, then ``ties``.
+    """Number all rows 0..n-1 in the order of a hash of ``key`` and ``ties``, then of these themselves.
 
     The hash space is cut into 4,096 equal ranges; a range's offset comes from
     the row counts of the ranges before it, so no task ever sees all rows.
     Rows that are equal in key and ties get different numbers in any order.
     """
-    hashed = F.xxhash64(F.col(key))
+    hashed = F.xxhash64(F.col(key), *ties)
     span = F.shiftrightunsigned(hashed, 64 - NUMBERING_RANGES_BITS)
     ranges = (df.select(span.alias("_range")).groupBy("_range").count()
               .withColumn("_before", F.sum("count").over(
@@ -81,13 +81,11 @@ def shard_rows(df: DataFrame, shards: int, key: str = "doc_id", text: str = "tex
     stays empty.  Existing columns called ``shard`` or ``slot`` are replaced.
     """
     n = df.count()
-    ties = [F.crc32(F.col(text).cast("binary")), F.length(text)]
-    place = "_place_of_row"
-    return (with_row_numbers(df.drop("shard", "slot"), key, ties, "_number")
-            .withColumn(place, permuted(F.col("_number"), n, seed))
-            .withColumn("shard", F.pmod(F.col(place), F.lit(shards)).cast("int"))
-            .withColumn("slot", F.floor(F.col(place) / F.lit(shards)).cast("long"))
-            .drop(place, "_number"))
+    rows = df.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.crc32(F.col(text).cast("binary")).alias("crc"), F.length(text).alias("length"))
+    place = permuted(F.col("number"), n, seed)
+    others = [F.col(f"row.`{c}`") for c in df.columns if c not in ("shard", "slot")]
+    return (with_row_numbers(rows, "key", [F.col("crc"), F.col("length")], "number").withColumn("place", place)
+            .select(*others, F.pmod("place", F.lit(shards)).cast("int").alias("shard"), F.floor(F.col("place") / F.lit(shards)).cast("long").alias("slot")))
 
 
 def shard_listing(documents: DataFrame, shards: int = 40) -> DataFrame:
