@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brokerledger.llm.words import shingles_of, words_of
+
 SAMPLE = {1: 2_000, 0: 4_000}  # labelled texts that the model is fitted on, by label, about
-TERMS = 150
-LEAST_TEXTS = 3
 LEAST_RATIO = 5.0
+SIGNIFICANT = 15.0  # log-likelihood ratio of a term; chance alone gives it to one term in ten thousand
 STEM, FUZZY = 5, 5  # letters from which a beginning counts as a term, and a term may be misspelled
 WINDOW = 12  # words on either side of a hit
 THRESHOLD = 0.3
@@ -34,10 +35,16 @@ _CODES = 0x110000
 
 
 class Lexicon(NamedTuple):
-    """Transition table over letter classes; ``weight`` and ``fuzzy`` tell what each state has accepted."""
+    """Transitions over letter classes; ``weight`` and ``fuzzy`` tell what each state has accepted.
+
+    Most letters lead from a state to the same next one, ``other``; the
+    exceptions are sorted pairs of state and letter.
+    """
 
     letters: dict[str, int]
-    step: np.ndarray
+    other: np.ndarray
+    pairs: np.ndarray
+    target: np.ndarray
     weight: np.ndarray
     fuzzy: np.ndarray
 
@@ -75,19 +82,29 @@ def _terms_of(text: str, terms: Callable[[str], list[str]]) -> set[str]:
     return {t for w in {spelled[a:b] for a, b in zip(*_words(codes), strict=True) if b - a >= 3} for t in terms(w)}
 
 
+def _least_runs(texts: list[str]) -> list[int]:
+    """The run of five words with the smallest hash in each text, which most near copies share."""
+    least = []
+    for at in range(0, len(texts), 128):
+        runs, first = shingles_of(words_of(pa.array(texts[at:at + 128], pa.string())))
+        least += [int(runs[lo:hi].min(initial=np.iinfo(np.uint64).max)) for lo, hi in zip(first[:-1], first[1:], strict=True)]
+    return least
+
+
 def learn_terms(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
     """Terms and their weights: the log of how much likelier toxic texts hold them.
 
-    A term is a word, or ``stem*`` for all words that begin with it.  Equal
-    texts count once.
+    A term is a word, or ``stem*`` for all words that begin with it.  All terms
+    are kept whose share differs between toxic and clean texts by more than
+    chance.  Copies count once, since what they share says nothing about labels.
     """
     texts_by_label: tuple[list[str], list[str]] = ([], [])
-    for text, label in {t: int(y) for t, y in zip(texts, toxic, strict=True)}.items():
+    for text, label in {k: (t, int(y)) for k, t, y in zip(_least_runs(texts), texts, toxic, strict=True)}.values():
         texts_by_label[label].append(text)
     texts_of = [len(x) for x in texts_by_label]
     held = (Counter(), Counter(t for text in texts_by_label[1] for t in _terms_of(text, _all_terms)))
-    least = max(LEAST_TEXTS, texts_of[1] // 200)
-    often = {t for t, n in held[1].items() if n >= least}
+    # A term that only n toxic texts have can't reach more than this.
+    often = {t for t, n in held[1].items() if _likelihood_ratio(n, 0, texts_of) >= SIGNIFICANT}
     known: dict[str, list[str]] = {}  # the terms in question that a word stands for
 
     def in_question(word: str) -> list[str]:
@@ -99,19 +116,26 @@ def learn_terms(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
         held[0].update(_terms_of(text, in_question))
     found = []
     for term, n in held[1].items():
-        if n >= least:
+        if term in often:
             ratio = (n + 0.5) / (texts_of[1] + 1) / ((held[0][term] + 0.5) / (texts_of[0] + 1))
-            if ratio >= LEAST_RATIO:
+            if ratio >= LEAST_RATIO and _likelihood_ratio(n, held[0][term], texts_of) >= SIGNIFICANT:
                 found.append((n * math.log(ratio), term, math.log(ratio)))
     chosen: dict[str, float] = {}
     counts: set[tuple[str, int]] = set()  # beginnings of chosen terms, with the texts that hold the term
     for _, term, weight in sorted(found, reverse=True):
-        if len(chosen) < TERMS and (term, n := held[1][term]) not in counts:  # a stem that only one term has adds nothing
+        if (term, n := held[1][term]) not in counts:  # a stem that only one term has adds nothing
             chosen[term] = weight
             counts |= {(f"{term.rstrip('*')[:k]}*", n) for k in range(STEM, len(term) + 1)}
     return chosen
 
 
+def _likelihood_ratio(toxic: int, clean: int, texts_of: list[int]) -> float:
+    """How much better two rates explain the texts that hold a term than one common rate (G statistic)."""
+    cells = [(toxic, texts_of[1]), (texts_of[1] - toxic, texts_of[1]), (clean, texts_of[0]), (texts_of[0] - clean, texts_of[0])]
+    holding, total = toxic + clean, sum(texts_of)
+    return 2 * sum(n * math.log(n * total / (size * (holding if i % 2 == 0 else total - holding))) for i, (n, size) in enumerate(cells) if n)
+
+
 def compile_lexicon(terms: dict[str, float]) -> Lexicon:
     """Intersect the trie of ``terms`` with a Levenshtein automaton of one edit.
 
@@ -151,17 +175,19 @@ def compile_lexicon(terms: dict[str, float]) -> Lexicon:
         return closed(out)
 
     start = closed({(0, 0)})
-    ids, queue, step = {frozenset(): 0, start: 1}, [start], [[0] * (len(letters) + 1)]
+    ids, queue, other, exceptions = {frozenset(): 0, start: 1}, [start], [0], []
+
+    def id_of(states: frozenset) -> int:
+        if states not in ids:
+            ids[states] = len(ids)
+            queue.append(states)
+        return ids[states]
+
     for states in queue:
-        other = after(states, 0)
-        row = [other] * (len(letters) + 1)
-        for letter in {x for s, _ in states for x in children[s]}:
-            row[letter] = after(states, letter)
-        for nxt in row:
-            if nxt not in ids:
-                ids[nxt] = len(ids)
-                queue.append(nxt)
-        step.append([ids[x] for x in row])
+        state = ids[states]
+        other.append(id_of(after(states, 0)))
+        for letter in sorted({x for s, _ in states for x in children[s]}):
+            exceptions.append((state * (len(letters) + 1) + letter, id_of(after(states, letter))))
     weight, fuzzy = np.zeros(len(ids), np.float32), np.zeros(len(ids), bool)
     for states, i in ids.items():
         exact = [words[s] if s in words else stems[s] for s, e in states if e == 0 and (s in words or s in stems)]
@@ -170,18 +196,21 @@ def compile_lexicon(terms: dict[str, float]) -> Lexicon:
         if exact or begun or near:
             weight[i] = max(exact or begun or near)
             fuzzy[i] = not (exact or begun)
-    return Lexicon(letters, np.array(step, np.int32), weight, fuzzy)
+    pairs, target = np.array([(-1, 0), *exceptions], np.int64).T
+    return Lexicon(letters, np.array(other, np.int64), pairs.copy(), target.copy(), weight, fuzzy)
 
 
 def _read(codes: np.ndarray, start: np.ndarray, end: np.ndarray, lexicon: Lexicon) -> np.ndarray:
     """The state in which each word ends; 0 where no term is near."""
-    classes = np.zeros(_CODES, np.uint8)
+    classes = np.zeros(_CODES, np.int64)
     for letter, i in lexicon.letters.items():
         classes[ord(letter)] = i
-    final = np.zeros(len(start), np.int32)
-    alive, state, at = np.arange(len(start)), np.ones(len(start), np.int32), start.copy()
+    final = np.zeros(len(start), np.int64)
+    alive, state, at = np.arange(len(start)), np.ones(len(start), np.int64), start.copy()
     while len(alive):
-        state = lexicon.step[state, classes[codes[at]]]
+        pair = state * (len(lexicon.letters) + 1) + classes[codes[at]]
+        place = np.searchsorted(lexicon.pairs, pair, side="right") - 1
+        state = np.where(lexicon.pairs[place] == pair, lexicon.target[place], lexicon.other[state])
         at = at + 1
         done = at >= end[alive]
         final[alive[done]] = state[done]
