@@ -3,8 +3,8 @@
 Each pass splits all vectors again and again along its own random directions,
 each part near its own middle, however unevenly vectors spread.  It sorts them
 by part and compares every vector with a bounded window of those next to it.
-Made pairs at the least cosine tell how many passes are needed; where comparing
-all vectors takes no more copies of them, all are compared.  Links are joined to components.
+Pairs at the least cosine, made near sample vectors, tell how many passes are
+needed.  Links are joined to components.
 A component's members are then compared block by block, which counts all their
 links however many vectors lie close together.
 """
@@ -26,7 +26,7 @@ from brokerledger.llm.storage import stored
 COSINE = 0.95
 WINDOW = 256
 BLOCK = 1024
-RECALL = 0.99
+RECALL = 0.999
 SAMPLE = 1 << 15  # vectors on which splits are fitted
 SAMPLE_NUMBERS = 1 << 23  # that they hold at most
 PROBES = 2_000
@@ -65,29 +65,28 @@ def fit_pass(sample: np.ndarray, levels: int, seed: int) -> Pass:
 
 
 def _probes(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Some vectors of the sample, and for each one at the least cosine in the direction of its nearest neighbour."""
+    """Some vectors of the sample, and for each one that it must meet.
+
+    That is its nearest neighbour if they link, else a made vector at the least cosine in its direction.
+    """
     x, nearest = sample[:PROBES], []
     for at in range(0, len(x), 128):
         cosine = x[at:at + 128] @ sample.T
         cosine[np.arange(len(cosine)), np.arange(at, at + len(cosine))] = -2
         nearest.append(cosine.argmax(axis=1))
-    away = sample[np.concatenate(nearest)]
-    away = away - (away * x).sum(axis=1, keepdims=True) * x
+    other = sample[np.concatenate(nearest)]
+    cosine = (other * x).sum(axis=1, keepdims=True)
+    away = other - cosine * x
     away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
-    return x, COSINE * x + math.sqrt(1 - COSINE**2) * away
-
+    return x, np.where(cosine >= COSINE, other, COSINE * x + math.sqrt(1 - COSINE**2) * away)
 
-def fit_passes(sample: np.ndarray, n: int) -> list[Pass] | None:
-    """Passes in which a share ``RECALL`` of made pairs meet in a window among ``n`` vectors.
 
-    None if as many copies of the vectors are enough to compare all with one another.
-    """
+def fit_passes(sample: np.ndarray, n: int) -> list[Pass]:
+    """Passes in which a share ``RECALL`` of the probes' pairs meet in a window among ``n`` vectors."""
     passes: list[Pass] = []
     levels = FINER + max(0, math.ceil(math.log2(n / WINDOW)))
     (x, y), apart = _probes(sample), np.ones(min(PROBES, len(sample)), bool)
     while apart.mean() > 1 - RECALL:
-        if len(passes) + 1 >= n / BLOCK:
-            return None
         passes.append(fit_pass(sample, levels, len(passes)))
         ends, of_x, of_y = passes[-1].keys(sample), passes[-1].keys(x[apart]), passes[-1].keys(y[apart])
         met = np.zeros(len(of_x), bool)
@@ -141,16 +140,6 @@ def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"a": ids[moved], "b": joined[moved]})
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A link from each vector to the first of those that links within a tile join it to."""
-    for tile in _by_key(batches, "tile"):
-        x, ids = _unit(tile["embedding"]), tile["vec_id"].to_numpy()
-        linked = _linked(x, x)
-        np.fill_diagonal(linked, True)
-        joined = ids[first_reached(linked)]
-        yield pa.RecordBatch.from_pydict({"a": ids[joined != ids], "b": joined[joined != ids]})
-
-
 def _count_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of each vector within a tile of its component."""
     for tile in _by_key(batches, "tile"):
@@ -220,12 +209,7 @@ def _linked_components(ones: DataFrame) -> DataFrame:
     """(first, found, component) of the distinct vectors that have a link; all vectors have one length."""
     vectors = ones.select(F.col("first").alias("vec_id"), "embedding")
     n, length = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    passes = fit_passes(_sample(vectors, n, length), n) if n > BLOCK else None
-    if passes is None:
-        links = (_tiled(vectors, F.lit(0), F.lit(math.ceil(n / BLOCK))).select("tile", "vec_id", "embedding")
-                 .repartition("tile").sortWithinPartitions("tile").mapInArrow(_link_tiles, "a long, b long"))
-    else:
-        links = _window_links(vectors, passes)
+    links = _window_links(vectors, fit_passes(_sample(vectors, n, length), n))
     component = stored(connected_components(links), "components")
     members = component.join(ones, component["id"] == ones["first"]).withColumnRenamed("id", "vec_id")
     tiles = component.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("tiles"))
