@@ -91,22 +91,30 @@ class Window(NamedTuple):
     links: list[int]
 
 
-def align(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: list[int]) -> Window:
-    """Align two token sequences over the same bytes, walking along their ends."""
-    groups, links, i, j, from_i, from_j = [], [], 0, 0, 0, 0
-    end_a, end_b = size_a[a[0]], size_b[b[0]]
+def align(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: list[int], names: list[str]) -> Window:
+    """Align two token sequences over the same bytes, walking along their ends; ``names`` are the ids as text."""
+    groups, links, i, j = [], [], 0, 0
+    x, y = a[0], b[0]
+    end_a, end_b, of_a, of_b = size_a[x], size_b[y], names[x], names[y]
     while True:
-        links.append(a[i] << 32 | b[j])
-        i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-        if end_a == end_b:
-            groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
+        links.append(x << 32 | y)
+        if end_a < end_b:
+            i += 1
+            x = a[i]
+            end_a += size_a[x]
+            of_a += "," + names[x]
+        elif end_b < end_a:
+            j += 1
+            y = b[j]
+            end_b += size_b[y]
+            of_b += "," + names[y]
+        else:
+            groups.append(of_a + "|" + of_b)
+            i, j = i + 1, j + 1
             if i == len(a):
                 return Window(";".join(groups), len(groups), links)
-            from_i, from_j, end_a, end_b = i, j, end_a + size_a[a[i]], end_b + size_b[b[j]]
-        elif end_a < end_b:
-            end_a += size_a[a[i]]
-        else:
-            end_b += size_b[b[j]]
+            x, y = a[i], b[j]
+            end_a, end_b, of_a, of_b = end_a + size_a[x], end_b + size_b[y], names[x], names[y]
 
 
 class Aligner:
@@ -115,6 +123,7 @@ class Aligner:
     def __init__(self, a: Encoder, b: Encoder):
         self.encoders = a, b
         self.sizes = [[len(t) for t in e.tokens] for e in self.encoders]
+        self.names = [str(i) for i in range(max(map(len, self.sizes)))]
         self.lengths = [np.array(s) for s in self.sizes]
         self.spaced = [np.array([t[:1] == b" " for t in e.tokens]) for e in self.encoders]
         self.forget()
@@ -153,7 +162,8 @@ class Aligner:
         tokens = np.cumsum([0] + [len(i) for i, _ in ids])
         first = np.searchsorted(cut, tokens, side="right")  # a text's last window ends with its last token
         first[0] = 0
-        groups = [";".join([self.windows[w].groups for w in found[lo:hi]]) for lo, hi in zip(first[:-1], first[1:], strict=True)]
+        text_of = [w.groups for w in self.windows]
+        groups = [";".join([text_of[w] for w in found[lo:hi]]) for lo, hi in zip(first[:-1], first[1:], strict=True)]
         of, times = np.unique(np.repeat(np.arange(len(ids)), np.diff(first)) * max(1, len(self.windows)) + np.array(found, np.int64), return_counts=True)
         text, which = of // max(1, len(self.windows)), [self.windows[w] for w in of % max(1, len(self.windows))]
         size = np.array([len(w.links) for w in which], np.int64)
@@ -174,7 +184,7 @@ class Aligner:
             ids = tuple(a[i:end_i]), tuple(b[j:end_j])
             if (at := known.get(ids)) is None:
                 known[ids] = at = len(self.windows)
-                self.windows.append(align(*ids, *self.sizes))
+                self.windows.append(align(*ids, *self.sizes, self.names))
                 self.held += end_i - i + end_j - j
             found.append(at)
             i, j = end_i, end_j
