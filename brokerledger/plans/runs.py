@@ -208,7 +208,7 @@ def correction_run_requests(spark: SparkSession, base: str, out: str,
                             as_of: dt.date = CORRECTIONS_AS_OF) -> DataFrame:
     """Write the month's correction legs and the requests marked as sent.
 
-    Also reports the movements selected for replay: their count and ids.
+    Also stores the movements selected for replay, one row each, and their number.
     """
     from brokerledger.operators import corrections
     t = Tables(spark, base)
@@ -218,10 +218,8 @@ def correction_run_requests(spark: SparkSession, base: str, out: str,
     replay = receipts.select_replay_movements(
         ingest.receipt_history(receipts.landing_of_requested(t.receipt_moves, t.corrections)),
         t.corrections)
-    report = replay.agg(F.count(F.lit(1)).alias("movements"),
-                        F.listagg(F.concat_ws("/", "cod_operacion", "num_recibo", "num_mvto"), ",")
-                        .alias("ids"))
-    io.overwrite(report, _path(out, "replay_report"))
+    io.overwrite(replay.select("batchname", "cod_operacion", "num_recibo", "num_mvto"), _path(out, "replay_movements"))
+    io.overwrite(spark.read.parquet(_path(out, "replay_movements")).agg(F.count(F.lit(1)).alias("movements")), _path(out, "replay_report"))
     return legs
 
 
