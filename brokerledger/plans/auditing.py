@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brokerledger.operators import audits, ingest, receipts
-from brokerledger.plans.params import AS_OF
+from brokerledger.operators import audits, bookings, ingest, receipts
+from brokerledger.plans.params import AS_OF, BOOKS_FROM, BOOKS_TO
 from brokerledger.sources import Tables
 
 
@@ -33,3 +33,21 @@ def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Broker payments that do and don't equal the credits behind them."""
     t = Tables(spark, base)
     return audits.payment_reconciliation(t.payments, t.credits)
+
+
+def assignment_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions booked to other brokers than those who held the policy that day."""
+    t = Tables(spark, base)
+    return bookings.assignment_audit(t.txns, t.portfolio, t.credits)
+
+
+def uncommissioned_premium(spark: SparkSession, base: str) -> DataFrame:
+    """Premium booked to brokers for which no commission was calculated."""
+    t = Tables(spark, base)
+    return bookings.uncommissioned_premium(t.txns, t.credits)
+
+
+def broker_book_changes(spark: SparkSession, base: str, first: dt.date = BOOKS_FROM,
+                        last: dt.date = BOOKS_TO) -> DataFrame:
+    """How each broker's book of policies changes from month to month."""
+    return bookings.broker_book_changes(Tables(spark, base).portfolio, first, last)

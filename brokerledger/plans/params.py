@@ -10,3 +10,5 @@ CORRECTIONS_AS_OF = dt.date(2024, 12, 15)
 RUN_PERIOD_SEQ = 2533274790395924
 # Date at which the portfolio is read by the point-in-time queries.
 PORTFOLIO_DATE = dt.date(2024, 6, 30)
+# First and last month of the report on brokers' books.
+BOOKS_FROM, BOOKS_TO = dt.date(2023, 1, 1), dt.date(2024, 12, 1)
