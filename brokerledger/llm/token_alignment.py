@@ -30,6 +30,7 @@ LONG_SPACE = re.compile(r"\s{5000}")
 COMMON_PAIRS = 1 << 20  # at most so many pairs hold more than one in COMMON_PAIRS of all links
 REMEMBERED_IDS = 1_000_000
 SLICE_BYTES = 1 << 19
+MARKS = "\n;,|"  # before the first id of a window, of a group, any other id, and the first id of a group's second side
 
 
 class Encoder(NamedTuple):
@@ -83,54 +84,32 @@ def _by_id(ids: dict[bytes, int]) -> list[bytes]:
     return out
 
 
-class Window(NamedTuple):
-    """Groups of a window, ``a1,a2|b1;a3|b2`` in token ids, and its links as numbers a << 32 | b."""
-
-    groups: str
-    n_groups: int
-    links: list[int]
-
-
-def align(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: list[int], names: list[str]) -> Window:
-    """Align two token sequences over the same bytes, walking along their ends; ``names`` are the ids as text."""
-    groups, links, i, j = [], [], 0, 0
-    x, y = a[0], b[0]
-    end_a, end_b, of_a, of_b = size_a[x], size_b[y], names[x], names[y]
-    while True:
-        links.append(x << 32 | y)
-        if end_a < end_b:
-            i += 1
-            x = a[i]
-            end_a += size_a[x]
-            of_a += "," + names[x]
-        elif end_b < end_a:
-            j += 1
-            y = b[j]
-            end_b += size_b[y]
-            of_b += "," + names[y]
-        else:
-            groups.append(of_a + "|" + of_b)
-            i, j = i + 1, j + 1
-            if i == len(a):
-                return Window(";".join(groups), len(groups), links)
-            x, y = a[i], b[j]
-            end_a, end_b, of_a, of_b = end_a + size_a[x], end_b + size_b[y], names[x], names[y]
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one behind the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 class Aligner:
-    """Aligns texts and remembers the windows it has seen, up to a bounded number of ids."""
+    """Aligns texts and remembers the windows it has seen, up to a bounded number of ids.
+
+    A window is known by its ids: those of both sides as bytes, the second
+    side's marked.  Of each it keeps its groups as text, their number, and its
+    links as numbers a << 32 | b.
+    """
 
     def __init__(self, a: Encoder, b: Encoder):
         self.encoders = a, b
-        self.sizes = [[len(t) for t in e.tokens] for e in self.encoders]
-        self.names = [str(i) for i in range(max(map(len, self.sizes)))]
-        self.lengths = [np.array(s) for s in self.sizes]
+        self.lengths = [np.array([len(t) for t in e.tokens]) for e in self.encoders]
         self.spaced = [np.array([t[:1] == b" " for t in e.tokens]) for e in self.encoders]
+        self.size = max(map(len, self.lengths))
+        self.names = [mark + str(i) for mark in MARKS for i in range(self.size)]
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], int] = {}
-        self.windows: list[Window] = []
+        self.known: dict[bytes, int] = {}
+        self.groups: list[str] = []
+        self.n_groups = self.links = np.empty(0, np.int64)
+        self.ends = np.zeros(1, np.int64)  # where the links of each window end, behind a zero
         self.held = 0
 
     def encoded(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
@@ -154,42 +133,66 @@ class Aligner:
     def aligned(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """One row per text, with the links of its windows and how often each occurs."""
         ids = self.encoded(batch["text"].to_pylist())
-        a, b = ([i for doc in ids for i in doc[side]] for side in (0, 1))
-        found, cut = [], np.empty(0, np.int64)
-        if a:
-            cut, cut_b = self._cuts([np.array(a), np.array(b)])
-            found = self._look_up(a, b, cut.tolist(), cut_b.tolist())
+        a, b = (np.array([i for doc in ids for i in doc[side]], np.int64) for side in (0, 1))
+        found = cut = np.empty(0, np.int64)
+        if len(a):
+            cut, cut_b = self._cuts([a, b])
+            found = self._look_up(a, b, cut, cut_b)
         tokens = np.cumsum([0] + [len(i) for i, _ in ids])
         first = np.searchsorted(cut, tokens, side="right")  # a text's last window ends with its last token
         first[0] = 0
-        text_of = [w.groups for w in self.windows]
-        groups = [";".join([text_of[w] for w in found[lo:hi]]) for lo, hi in zip(first[:-1], first[1:], strict=True)]
-        of, times = np.unique(np.repeat(np.arange(len(ids)), np.diff(first)) * max(1, len(self.windows)) + np.array(found, np.int64), return_counts=True)
-        text, which = of // max(1, len(self.windows)), [self.windows[w] for w in of % max(1, len(self.windows))]
-        size = np.array([len(w.links) for w in which], np.int64)
-        total = lambda values: np.bincount(text, weights=values * times, minlength=len(ids)).astype(np.int64)
-        ends = np.concatenate([[0], np.cumsum(np.bincount(text, weights=size, minlength=len(ids)))]).astype(np.int32)
-        links = [pa.array([x for w in which for x in w.links], pa.int64()), pa.array(np.repeat(times, size), pa.int64())]
+        texts = [self.groups[w] for w in found.tolist()]
+        groups = [";".join(texts[lo:hi]) for lo, hi in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
+        known = max(1, len(self.groups))
+        of, times = np.unique(np.repeat(np.arange(len(ids)), np.diff(first)) * known + found, return_counts=True)
+        text, which = np.divmod(of, known)
+        size = np.diff(self.ends)[which]
+        total = lambda values: np.bincount(text, weights=values, minlength=len(ids)).astype(np.int64)
+        ends = pa.array(np.concatenate([[0], np.cumsum(total(size))]).astype(np.int32))
+        links = self.links[_ranges(self.ends[which], size)]
         return pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"], "n_a": [len(i) for i, _ in ids], "n_b": [len(i) for _, i in ids],
-            "n_groups": total(np.array([w.n_groups for w in which], np.int64)), "n_links": total(size), "groups": groups,
-            **{name: pa.ListArray.from_arrays(pa.array(ends), values) for name, values in zip(("links", "times"), links, strict=True)}})
+            "n_groups": total(self.n_groups[which] * times), "n_links": total(size * times), "groups": groups,
+            "links": pa.ListArray.from_arrays(ends, pa.array(links)),
+            "times": pa.ListArray.from_arrays(ends, pa.array(np.repeat(times, size)))})
 
-    def _look_up(self, a: list[int], b: list[int], cut_a: list[int], cut_b: list[int]) -> list[int]:
+    def _look_up(self, a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> np.ndarray:
         """The number of each window among those remembered; new ones are aligned."""
         if self.held > REMEMBERED_IDS:
             self.forget()
-        known, found, i, j = self.known, [], 0, 0
-        for end_i, end_j in zip(cut_a, cut_b, strict=True):
-            ids = tuple(a[i:end_i]), tuple(b[j:end_j])
-            if (at := known.get(ids)) is None:
-                known[ids] = at = len(self.windows)
-                self.windows.append(align(*ids, *self.sizes, self.names))
-                self.held += end_i - i + end_j - j
-            found.append(at)
-            i, j = end_i, end_j
+        n_a, n_b = np.diff(cut_a, prepend=0), np.diff(cut_b, prepend=0)
+        ids = np.empty(len(a) + len(b), np.int32)
+        ids[_ranges(cut_a - n_a + cut_b - n_b, n_a)] = a
+        ids[_ranges(cut_a + cut_b - n_b, n_b)] = b + self.size
+        spelled, ends = ids.tobytes(), ((cut_a + cut_b) * ids.itemsize).tolist()
+        keys = [spelled[lo:hi] for lo, hi in zip([0, *ends], ends)]
+        before = len(self.known)
+        found = np.array([self.known.setdefault(key, len(self.known)) for key in keys], np.int64)
+        numbers, at = np.unique(found, return_index=True)
+        new = at[numbers >= before]
+        if len(new):
+            self._align(*(side[_ranges((cut - n)[new], n[new])] for side, cut, n in ((a, cut_a, n_a), (b, cut_b, n_b))), np.cumsum(n_a[new]))
         return found
 
+    def _align(self, a: np.ndarray, b: np.ndarray, last: np.ndarray) -> None:
+        """Remember new windows, given one behind the other; ``last`` counts the a tokens up to each one's end."""
+        end_a, end_b = (np.cumsum(n[i]) for n, i in zip(self.lengths, (a, b), strict=True))
+        shared, either, windows = np.intersect1d(end_a, end_b, assume_unique=True), np.union1d(end_a, end_b), end_a[last - 1]
+        # Between two ends next to each other lies one token of each side: a link.
+        links = a[np.searchsorted(end_a, either)] << 32 | b[np.searchsorted(end_b, either)]
+        self.ends = np.append(self.ends, len(self.links) + np.searchsorted(either, windows, side="right"))
+        self.links = np.append(self.links, links)
+        self.n_groups = np.append(self.n_groups, np.diff(np.searchsorted(shared, windows, side="right"), prepend=0))
+        # Written in order of groups, a before b, each id behind the mark that parts it from the one before.
+        group_a, group_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
+        mark_a, mark_b = (np.where(np.diff(g, prepend=-1) > 0, MARKS.index(m), MARKS.index(",")) for g, m in ((group_a, ";"), (group_b, "|")))
+        mark_a[np.append(0, last[:-1])] = MARKS.index("\n")
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = mark_a * self.size + a
+        written[np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")] = mark_b * self.size + b
+        self.groups += "".join([self.names[i] for i in written.tolist()]).split("\n")[1:]
+        self.held += len(written)
+
 
 def align_documents(documents: DataFrame, folder: str | None = None) -> DataFrame:
     """Tokens of every text in both vocabularies and how they meet.
