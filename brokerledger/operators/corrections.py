@@ -8,13 +8,13 @@ transaction's assignment of the request's position.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerledger.functions.lookups import dimension
 from brokerledger.operators import dimensions as dims
+from brokerledger.operators.receipts import order_id
 
 PENDING = "PENDIENTE"
 SENT = "ENVIADO"
@@ -29,10 +29,6 @@ REVERSAL_DIGIT, REBOOK_DIGIT = "9", "8"
 SUB_LINE_DIGIT_POSITION = 8
 REVERSAL_LABEL_SUFFIX = " NEGATIVO"
 
-CORRECTION_COLUMNS = ("txn_seq", "kind", "order_id", "line_number", "sub_line_number", "state",
-                      "value", "position_name", "rate", "share", "compensation_date",
-                      "receipt_type", "min_premium")
-
 
 def pending_requests(corrections: DataFrame, *kinds: str) -> DataFrame:
     """Requests pending exactly (no trailing blank), identical rows once."""
@@ -138,37 +134,67 @@ def assign_orphan_transactions(requests: DataFrame, txns: DataFrame, brokers: Da
                     "compensation_date"))
 
 
+def _broker_requests(requests: DataFrame, brokers: DataFrame) -> DataFrame:
+    """Requests that name a known broker for a transaction without one, each pair once with its latest date."""
+    known = dimension(brokers.select(F.col("position_name").alias("new_position_name")).distinct())
+    return (pending_requests(requests, NO_BROKER).join(known, "new_position_name", "left_semi")
+            .groupBy("txn_seq", "kind", "new_position_name")
+            .agg(F.max("new_compensation_date").alias("new_compensation_date")))
+
+
 def correction_batch(requests: DataFrame, txns: DataFrame, brokers: DataFrame,
                      as_of: dt.date) -> DataFrame:
     """All transaction legs of the month's corrections, tagged by leg.
 
-    Missing guarantee and risk class are decoded from the risk code.
+    Every request meets its transaction once and then unfolds into its legs: a
+    reversal and a rebooking in a closed period, a restatement in an open one,
+    an assignment for a transaction without broker.  Missing guarantee and risk
+    class are decoded from the risk code.
+    """
+    changes = pending_requests(requests, CHANGE_CREDIT, CHANGE_TXN).select(
+        "txn_seq", "kind", F.col("position_name").alias("_old"), "new_position_name", "old_rate", "new_rate",
+        "new_compensation_date", "new_receipt_type")
+    asked = changes.unionByName(_broker_requests(requests, brokers), allowMissingColumns=True)
+    orphan, credit, closed = F.col("kind") == NO_BROKER, F.col("kind") == CHANGE_CREDIT, _closed(as_of)
+    shares = F.transform(F.filter("assignments", lambda a: a["position_name"] == F.col("_old")),
+                         lambda a: F.coalesce(F.nullif(a["share"], F.lit(0)), F.lit(1)).cast("decimal(7,6)"))
+    joined = asked.join(txns, "txn_seq").withColumn(
+        "share", F.explode(F.when(orphan, F.array(F.lit(1).cast("decimal(7,6)"))).otherwise(shares)))
+
+    sub_line, new_date = F.col("sub_line_number"), F.col("new_compensation_date")
+    new_position = F.coalesce("new_position_name", "_old")
+
+    def leg(name: str, sub_line: Column, state: Column, position: Column, rate: Column, day: Column, receipt_type: Column) -> Column:
+        return F.struct(F.lit(name).alias("leg"), sub_line.alias("sub_line_number"), state.alias("state"),
+                        position.alias("position_name"), rate.cast("decimal(6,4)").alias("rate"),
+                        day.alias("compensation_date"), receipt_type.cast("string").alias("receipt_type"))
+
+    state, receipt_type, nothing = F.col("state"), F.col("receipt_type"), F.lit(None)
+    flipped = F.create_map(*[F.lit(x) for old, new in REVERSALS.items() for x in (old, new[0])])[state]
+    reversal = leg("reverse", with_sub_line_digit(sub_line, REVERSAL_DIGIT), flipped, F.col("_old"), F.col("old_rate"), new_date, nothing)
+    rebooking = leg("rebook_closed", F.when(credit, with_sub_line_digit(sub_line, REBOOK_DIGIT)).otherwise(sub_line), state, new_position,
+                    F.col("new_rate"), new_date, F.when(credit, F.col("new_receipt_type")).otherwise(receipt_type))
+    restated = leg("rebook_open", sub_line, state, new_position, F.col("new_rate"), F.col("compensation_date"), receipt_type)
+    assigned = leg("orphan", sub_line, state, new_position, nothing, new_date, receipt_type)
+    legs = F.array_compact(F.array(F.when(orphan, assigned), F.when(~orphan & closed & credit & state.isin(*REVERSALS), reversal),
+                                   F.when(~orphan & closed, rebooking), F.when(~orphan & ~closed, restated)))
+    guarantee, risk_class = dims.risk_codes(F.substring("order_id", 1, 3).try_cast("int"), F.col("risk_code"))
+    return (joined.withColumn("l", F.explode(legs))
+            .select("l.leg", "txn_seq", "kind", "order_id", "line_number", "l.sub_line_number", "l.state", "value",
+                    "l.position_name", "l.rate", "share", "l.compensation_date", "l.receipt_type",
+                    F.when(orphan, F.col("min_premium")).cast("decimal(18,3)").alias("min_premium"),
+                    F.coalesce("guarantee", guarantee.cast("string")).alias("guarantee"),
+                    F.coalesce("risk_class", risk_class.cast("string")).alias("risk_class")))
+
+
+def replay_legs(movements: DataFrame) -> DataFrame:
+    """Receipt movements to load again, as further legs of the month's corrections.
+
+    They have no transaction yet: the file and number of the movement tell them apart.
     """
-    tx_extra = txns.select("txn_seq", "risk_code", "guarantee", "risk_class", "order_id",
-                           F.col("movement_type").alias("_orig_movement"))
-    modality = F.substring("order_id", 1, 3).try_cast("int")
-    guarantee_code, risk_class = dims.risk_codes(modality, F.col("risk_code"))
-    decoded = tx_extra.select(
-        "txn_seq",
-        F.coalesce(F.col("guarantee"), guarantee_code.cast("string")).alias("guarantee"),
-        F.coalesce(F.col("risk_class"), risk_class.cast("string")).alias("risk_class"))
-    rev = reverse_transactions(requests, txns, as_of).select(
-        F.lit("reverse").alias("leg"), "txn_seq", F.lit(CHANGE_CREDIT).alias("kind"), "order_id",
-        "line_number", "sub_line_number", "state", "value", "position_name", "rate", "share",
-        "compensation_date", F.lit(None).cast("string").alias("receipt_type"), "min_premium")
-    closed = rebook_closed_period(requests, txns, as_of).select(
-        F.lit("rebook_closed").alias("leg"), *CORRECTION_COLUMNS)
-    opened = rebook_open_period(requests, txns, as_of).select(
-        F.lit("rebook_open").alias("leg"), *CORRECTION_COLUMNS)
-    orphans = (assign_orphan_transactions(requests, txns, brokers)
-               .join(txns.select("txn_seq", "order_id", "line_number", "sub_line_number", "state",
-                                 "value", "receipt_type"), "txn_seq", "inner")
-               .select(F.lit("orphan").alias("leg"), "txn_seq", F.lit(NO_BROKER).alias("kind"),
-                       "order_id", "line_number", "sub_line_number", "state", "value",
-                       "position_name", F.lit(None).cast("decimal(6,4)").alias("rate"), "share",
-                       "compensation_date", "receipt_type", "min_premium"))
-    legs = reduce(DataFrame.unionByName, [rev, closed, opened, orphans])
-    return legs.join(decoded, "txn_seq", "left")
+    return movements.select(F.lit("replay").alias("leg"), F.lit(NOT_IN_PORTFOLIO).alias("kind"),
+                            order_id(F.col("cod_operacion"), F.col("num_recibo")).alias("order_id"),
+                            F.col("batchname").alias("batch_name"), F.col("num_mvto").alias("movement_no"))
 
 
 def mark_sent(corrections: DataFrame, kinds=(CHANGE_CREDIT, CHANGE_TXN, NO_BROKER, NOT_IN_PORTFOLIO)) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brokerledger.operators import corrections
+from brokerledger.operators import corrections, ingest, receipts
 from brokerledger.plans.params import CORRECTIONS_AS_OF
 from brokerledger.sources import Tables
 
@@ -39,6 +39,9 @@ def assign_orphan_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def correction_run(spark: SparkSession, base: str, as_of: dt.date = CORRECTIONS_AS_OF) -> DataFrame:
-    """Every transaction leg of the month's corrections, tagged by leg."""
+    """Every leg of the month's corrections, tagged by leg: transactions to book and receipt movements to load again."""
     t = Tables(spark, base)
-    return corrections.correction_batch(t.corrections, t.txns, t.brokers, as_of)
+    history = ingest.receipt_history(receipts.landing_of_requested(t.receipt_moves, t.corrections))
+    replays = corrections.replay_legs(receipts.select_replay_movements(history, t.corrections))
+    return (corrections.correction_batch(t.corrections, t.txns, t.brokers, as_of)
+            .unionByName(replays, allowMissingColumns=True))
