@@ -44,6 +44,15 @@ def test_second_movement_run_changes_nothing(spark, sf_dir):
     assert spark.read.parquet(f"{out}/movement_runs").select("folder").distinct().count() == 1
 
 
+def test_movement_run_stores_the_history_it_returns(spark, odd_dir):
+    out = scratch()
+    returned = runs.portfolio_movement_run(spark, odd_dir, out)
+    folder = spark.read.parquet(f"{out}/movement_runs").first()["folder"]
+    stored = spark.read.parquet(f"{folder}/history")
+    assert stored.count() > 0
+    assert returned.exceptAll(stored).count() == stored.exceptAll(returned).count() == 0
+
+
 def test_second_staging_run_publishes_nothing(spark, sf_dir):
     out = scratch()
     runs.receipt_staging_run(spark, sf_dir, out)
