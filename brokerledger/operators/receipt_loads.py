@@ -64,10 +64,11 @@ def appended_rows(lines: DataFrame, numbered: DataFrame, history: DataFrame) ->
     another file has its movement in history at that moment (a NULL in the key
     never matches), and doesn't come back when that file loses it.  ``history``
     holds what earlier runs left; only movements that arrive again are looked up.
+    Lines are shuffled once, on the movement key, which equal lines share.
     """
     never = F.lit(2 ** 62)
     accepted = lines.where(ingest.receipt_rejection().isNull())
-    new = (ingest.type_receipts(accepted, "delivery").distinct()
+    new = (ingest.type_receipts(accepted, "delivery")
            .join(numbered.select("delivery", "revision", F.coalesce("until", never).alias("_until")), "delivery"))
     again = numbered.groupBy("batchname").agg(F.min("delivery").alias("_until"))
     key = list(ingest.RECEIPT_MOVEMENT_KEY)
@@ -76,7 +77,7 @@ def appended_rows(lines: DataFrame, numbered: DataFrame, history: DataFrame) ->
     unmatched = F.greatest(*[F.col(c).isNull() for c in key])
     return (new.unionByName(held, allowMissingColumns=True).withColumn("_taken", _taken(F.col("delivery"), F.col("_until")))
             .where((F.col("delivery") > BEFORE_ALL) & (unmatched | F.array_contains("_taken", F.col("delivery"))))
-            .select("delivery", "revision", *ingest.RECEIPT_HISTORY_COLUMNS))
+            .select("delivery", "revision", *ingest.RECEIPT_HISTORY_COLUMNS).distinct())
 
 
 def registry_rows(lines: DataFrame, numbered: DataFrame, appended: DataFrame, registry: DataFrame) -> DataFrame:

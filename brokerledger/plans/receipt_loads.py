@@ -38,7 +38,7 @@ def receipt_history_of(spark: SparkSession, out: str) -> DataFrame:
     rows = loaded_rows(spark, out, "history")
     if rows is None:
         columns = spark.createDataFrame([], ", ".join(f"{c} string" for c in ingest.RECEIPT_CONTENT))
-        return ingest.type_receipts(columns)
+        return ingest.type_receipts(columns).where(F.lit(False))  # known to be empty, so plans leave out what reads it
     return rows.select(*ingest.RECEIPT_HISTORY_COLUMNS)
 
 

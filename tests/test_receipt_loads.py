@@ -121,3 +121,11 @@ def test_stream_resumes_and_takes_a_file_sent_again(spark):
     load = registry.where("revision = 2").first()["load"]
     receipt_loads.load_deliveries(spark, spark.createDataFrame([line(0, "A", 9)], SCHEMA).drop("delivery"), f"{root}/out", load=load)
     assert history(spark, f"{root}/out") == [("B", 3, "5.500")]
+
+
+def test_first_load_shuffles_its_lines_once(spark):
+    lines = spark.createDataFrame([line(1, "A", 1)], SCHEMA)
+    numbered = spark.range(1, 2).selectExpr("'A' AS batchname", "id AS delivery", "1 AS revision", "CAST(NULL AS long) AS until")
+    rows = loads.appended_rows(lines, F.broadcast(numbered), receipt_loads.receipt_history_of(spark, scratch()))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
