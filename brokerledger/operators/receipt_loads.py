@@ -80,13 +80,14 @@ def appended_rows(lines: DataFrame, numbered: DataFrame, history: DataFrame) ->
             .select("delivery", "revision", *ingest.RECEIPT_HISTORY_COLUMNS).distinct())
 
 
-def registry_rows(lines: DataFrame, numbered: DataFrame, appended: DataFrame, registry: DataFrame) -> DataFrame:
+def registry_rows(lines: DataFrame, numbered: DataFrame, rejected: DataFrame, appended: DataFrame, registry: DataFrame) -> DataFrame:
     """One registry row per delivery, also for one without lines: what it held, took out of history and put in."""
-    read = lines.groupBy("delivery").agg(F.count(F.lit(1)).alias("lines"), F.count_if(ingest.receipt_rejection().isNotNull()).alias("rejected"))
+    read = lines.groupBy("delivery").agg(F.count(F.lit(1)).alias("lines"))
+    refused = rejected.groupBy("delivery").agg(F.count(F.lit(1)).alias("rejected"))
     stored = appended.groupBy("delivery").agg(F.count(F.lit(1)).alias("appended"))
     before = newest_revisions(registry).select("batchname", F.col("appended").alias("_before"))
     zero = F.lit(0).cast("long")
-    counted = (numbered.join(read, "delivery", "left").join(stored, "delivery", "left").join(before, "batchname", "left")
+    counted = (numbered.join(read, "delivery", "left").join(refused, "delivery", "left").join(stored, "delivery", "left").join(before, "batchname", "left")
                .withColumns({c: F.coalesce(c, zero) for c in ("lines", "rejected", "appended", "_before")}))
     removed = F.coalesce(F.lag("appended").over(Window.partitionBy("batchname").orderBy("delivery")), F.col("_before"))
     return counted.select(*REVISION, "lines", "rejected", removed.alias("removed"), "appended", F.lit(SUCCESS).alias("status"),

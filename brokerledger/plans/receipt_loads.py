@@ -73,7 +73,7 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, out: str, deliveries:
             newest = numbered.where("until IS NULL").select(*loads.REVISION)
             staged = receipts.stage_receipts(appended.join(newest, loads.REVISION, "left_semi").drop("revision"), portfolio)
             staged.join(newest, "batchname").write.parquet(f"{folder}/staged")
-        done = loads.registry_rows(lines, numbered, appended, registry)
+        done = loads.registry_rows(lines, numbered, spark.read.parquet(f"{folder}/quarantine"), appended, registry)
         _register(done, out, load, folder)
     except Exception as error:
         _register(loads.failed_rows(numbered, str(error)), out, load, folder)

@@ -129,3 +129,12 @@ def test_first_load_shuffles_its_lines_once(spark):
     rows = loads.appended_rows(lines, F.broadcast(numbered), receipt_loads.receipt_history_of(spark, scratch()))
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_lines_are_not_validated_again_for_the_registry(spark):
+    lines = spark.createDataFrame([line(1, "A", 1), line(1, "A", 2, day=" ")], SCHEMA)
+    numbered = spark.range(1, 2).selectExpr("'A' AS batchname", "id AS delivery", "1 AS revision", "CAST(NULL AS long) AS until")
+    nothing = receipt_loads.registry_of(spark, scratch())
+    rows = loads.registry_rows(lines, numbered, ingest.rejected_receipts(lines).localCheckpoint(), lines.limit(1), nothing)
+    assert [(r["lines"], r["rejected"], r["appended"]) for r in rows.collect()] == [(2, 1, 1)]
+    assert "RLIKE" not in rows._jdf.queryExecution().optimizedPlan().toString()
